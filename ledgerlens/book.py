@@ -98,7 +98,7 @@ class StatementBook:
         )
         return rows.select(
             "folder", "file_name", "file_id", F.col("record_no").cast("bigint"),
-            "statement", "txn_date", "payee", "amount", "is_winner",
+            "statement", "format", "txn_date", "payee", "amount", "is_winner",
         )
 
     @cached_property
