@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.merchants import merchant_of
 from ledgerlens.operators import layouts
 from ledgerlens.operators.numbering import number_rows
+from ledgerlens.session import materialize
 from ledgerlens.sources.statements import (
     CHUNK_LINES,
     attach_per_file,
@@ -35,6 +36,20 @@ class StatementBook:
         self.tables = tables
         self.chunk_lines = chunk_lines
 
+    def persist(self) -> "StatementBook":
+        """Compute the validated records and the audit once and share them.
+
+        Call before using any other result: later results then read the
+        written copy, so each file is parsed once per run.
+        """
+        kept = self.normalized.select(
+            "file_id", "chunk", "record_no", "folder", "file_name", "statement", "format",
+            "txn_date", "payee", "amount", "bad_reason", "bad_value",
+        )
+        self.__dict__["normalized"] = materialize(kept)
+        self.__dict__["audit"] = materialize(self.audit)
+        return self
+
     # -- scan ---------------------------------------------------------------
     @cached_property
     def scanned(self):

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.book import StatementBook
 from ledgerlens.operators import calendar, quality, rankings, reports
+from ledgerlens.plans import jobs
+from ledgerlens.session import output_root
+from ledgerlens.sinks import reports as sinks
 from ledgerlens.tables import read_table, read_tables
 
 
@@ -139,3 +142,55 @@ duplicate_transactions = _q(quality.duplicate_transactions)
 def label_conflicts(spark, data_dir):
     """Payees whose hand labels disagree, from the payee_labels table."""
     return quality.label_conflicts(read_table(spark, data_dir, "payee_labels"))
+
+
+# Report files: each writes under the session's output root and returns
+# what it reads back.
+def write_statement_reports(spark, data_dir):
+    """Statement reports as one CSV per statement, read back."""
+    path = output_root(spark, "statement_reports")
+    sinks.write_statement_reports(reports.statement_report(book(spark, data_dir)), path)
+    return sinks.read_statement_reports(spark, path)
+
+
+def write_overall_report(spark, data_dir):
+    """Overall merchant reports as one CSV per folder, read back."""
+    path = output_root(spark, "overall_report")
+    sinks.write_overall_report(reports.overall_report(book(spark, data_dir)), path)
+    return sinks.read_overall_report(spark, path)
+
+
+def write_pivot_csv(spark, data_dir):
+    """Pivot reports as one CSV per folder, read back."""
+    path = output_root(spark, "pivot_csv")
+    sinks.write_pivot_csv(reports.pivot_report(book(spark, data_dir)), path)
+    return sinks.read_pivot_csv(spark, path)
+
+
+def write_pivot_json(spark, data_dir):
+    """Pivot reports as JSON Lines per folder, read back."""
+    path = output_root(spark, "pivot_json")
+    sinks.write_pivot_json(reports.pivot_report(book(spark, data_dir)), path)
+    return sinks.read_pivot_json(spark, path).select("folder", "merchant", "Total")
+
+
+# Whole jobs
+def full_report_run(spark, data_dir):
+    """Every report of every folder in one run; returns the load audit."""
+    return jobs.full_report_run(book(spark, data_dir), output_root(spark, "full_report_run"))
+
+
+def statement_reports_job(spark, data_dir):
+    """Audit, statement and overall report files; returns the statement reports."""
+    b = book(spark, data_dir).persist()
+    return jobs.statement_reports_flow(b, output_root(spark, "statement_reports_job"))
+
+
+def pivot_report_job(spark, data_dir):
+    """Pivot CSV, JSON Lines and summary files; returns the pivot rows."""
+    return jobs.pivot_report_flow(book(spark, data_dir), output_root(spark, "pivot_report_job"))
+
+
+def ranking_trend_job(spark, data_dir):
+    """Chart data tables; returns the per-statement shares."""
+    return jobs.ranking_trend_flow(book(spark, data_dir), output_root(spark, "ranking_trend_job"))

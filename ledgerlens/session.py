@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +68,20 @@ def materialize(df: DataFrame) -> DataFrame:
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+OUTPUT_DIR_CONF = "spark.ledgerlens.output.dir"
+
+
+def output_root(spark: SparkSession, name: str) -> str:
+    """Folder for a job's report files.
+
+    The session setting ``spark.ledgerlens.output.dir`` names the shared
+    output root; without it, a fresh folder under the session's checkpoint
+    folder is used, so runs never share or clobber each other's files.
+    """
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        base = ensure_checkpoint_dir(spark)
+        root = os.path.join(base, "reports", uuid.uuid4().hex)
+    return os.path.join(root, name)
