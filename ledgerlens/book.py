@@ -37,16 +37,9 @@ class StatementBook:
         self.chunk_lines = chunk_lines
 
     def persist(self) -> "StatementBook":
-        """Compute the validated records and the audit once and share them.
-
-        Call before using any other result: later results then read the
-        written copy, so each file is parsed once per run.
-        """
-        kept = self.normalized.select(
-            "file_id", "chunk", "record_no", "folder", "file_name", "statement", "format",
-            "txn_date", "payee", "amount", "bad_reason", "bad_value",
-        )
-        self.__dict__["normalized"] = materialize(kept)
+        """Compute the audit once and share it (the validated records are
+        always computed once, see :attr:`normalized`). Call before using any
+        other result."""
         self.__dict__["audit"] = materialize(self.audit)
         return self
 
@@ -80,7 +73,15 @@ class StatementBook:
         ).drop("header")
         recs = self.scanned.records.where(F.col("record_no") >= 1)
         rows = with_fields(attach_per_file(recs, known, self.scanned.chunks))
-        return layouts.normalize_records(rows)
+        # Parsed once and written: the audit, both transaction datasets and
+        # every report read this copy, so each file is parsed once per book
+        # and lost executors resume from it.
+        return materialize(
+            layouts.normalize_records(rows).select(
+                "file_id", "chunk", "record_no", "folder", "file_name", "statement", "format",
+                "txn_date", "payee", "amount", "bad_reason", "bad_value",
+            )
+        )
 
     @cached_property
     def audit(self) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import count_char, csv_fields, strip_final_cr
+from ledgerlens.session import materialize
 
 CHUNK_LINES = 1 << 16
 BOM = "\ufeff"
@@ -166,6 +167,9 @@ def scan_records(
         )
     )
 
+    # The chunk table is small (one row per chunk) and feeds every later
+    # step; computing it once keeps the line windows from being re-run.
+    chunks = materialize(chunks)
     placed = windowed.join(chunks, ["file_id", "chunk"])
     is_first = F.col("line_no") == F.col("file_first_no")
     text2 = F.when(
