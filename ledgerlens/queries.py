@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.book import StatementBook
-from ledgerlens.operators import calendar, quality, rankings, reports
+from ledgerlens.operators import calendar, estimates, quality, rankings, reports
 from ledgerlens.plans import jobs
 from ledgerlens.session import output_root
 from ledgerlens.sinks import reports as sinks
@@ -194,3 +194,12 @@ def pivot_report_job(spark, data_dir):
 def ranking_trend_job(spark, data_dir):
     """Chart data tables; returns the per-statement shares."""
     return jobs.ranking_trend_flow(book(spark, data_dir), output_root(spark, "ranking_trend_job"))
+
+
+# Estimates and outliers
+approx_distinct_merchants = _q(estimates.approx_distinct_merchants)
+approx_amount_quantiles = _q(estimates.approx_amount_quantiles)
+approx_top_merchants = _q(estimates.approx_top_merchants)
+sampled_spend_estimate = _q(estimates.sampled_spend_estimate)
+unusual_transactions = _q(estimates.unusual_transactions)
+spend_forecast = _q(estimates.spend_forecast)
