@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.book import StatementBook
-from ledgerlens.operators import calendar, estimates, quality, rankings, reports
+from ledgerlens.operators import calendar, estimates, payees, quality, rankings, reports
 from ledgerlens.plans import jobs
 from ledgerlens.session import output_root
 from ledgerlens.sinks import reports as sinks
@@ -203,3 +203,14 @@ approx_top_merchants = _q(estimates.approx_top_merchants)
 sampled_spend_estimate = _q(estimates.sampled_spend_estimate)
 unusual_transactions = _q(estimates.unusual_transactions)
 spend_forecast = _q(estimates.spend_forecast)
+
+
+# Payee grouping
+def payee_alias_groups(spark, data_dir):
+    """Connected payee groups through shared hand-labelled merchant names."""
+    return payees.payee_alias_groups(read_table(spark, data_dir, "payee_labels"))
+
+
+def payee_similarity_clusters(spark, data_dir):
+    """Raw ledger payees clustered by their normal form."""
+    return payees.payee_similarity_clusters(book(spark, data_dir).union_statements)
