@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.book import StatementBook
-from ledgerlens.operators import calendar, estimates, payees, quality, rankings, reports
+from ledgerlens.operators import calendar, estimates, models, payees, quality, rankings, reports
 from ledgerlens.plans import jobs
 from ledgerlens.session import output_root
 from ledgerlens.sinks import reports as sinks
@@ -214,3 +214,29 @@ def payee_alias_groups(spark, data_dir):
 def payee_similarity_clusters(spark, data_dir):
     """Raw ledger payees clustered by their normal form."""
     return payees.payee_similarity_clusters(book(spark, data_dir).union_statements)
+
+
+# Models from hand labels. Held-out accuracy is written next to the other
+# outputs, as a one-row table under ``<output root>/<name>_accuracy``.
+def _write_accuracy(spark, name, accuracy):
+    path = output_root(spark, f"{name}_accuracy")
+    spark.createDataFrame([(name, float(accuracy))], "model string, held_out_accuracy double") \
+        .write.mode("overwrite").parquet(path)
+
+
+def payee_category_model(spark, data_dir):
+    """A spending category for every distinct ledger payee."""
+    labels = read_table(spark, data_dir, "payee_labels")
+    model = models.train_category_model(labels)
+    _write_accuracy(spark, "payee_category_model", model.held_out_accuracy)
+    payees_ = book(spark, data_dir).dedup.select("payee").where("payee is not null").distinct()
+    return model.predict(payees_)
+
+
+def merchant_name_model(spark, data_dir):
+    """A learned merchant name for every ledger payee no default rule matches."""
+    labels = read_table(spark, data_dir, "payee_labels")
+    model = models.train_merchant_model(labels)
+    _write_accuracy(spark, "merchant_name_model", model.held_out_accuracy)
+    unmatched = reports.merchant_canonical(book(spark, data_dir)).where("merchant is null")
+    return model.predict(unmatched.select("payee"))
