@@ -35,6 +35,40 @@ CHUNK_LINES = 1 << 16
 BOM = "\ufeff"
 
 
+# Reference SQL (DuckDB dialect) for current_file_versions over a
+# statement_files view, used by the tests.
+CURRENT_FILE_VERSIONS_SQL = """
+SELECT folder, file_name, file_id, uploaded_at, first_uploaded_at, n_versions
+FROM (
+  SELECT folder, file_name, file_id, uploaded_at,
+         row_number() OVER (PARTITION BY folder, file_name
+                            ORDER BY uploaded_at DESC, file_id DESC) AS rn,
+         min(uploaded_at) OVER (PARTITION BY folder, file_name) AS first_uploaded_at,
+         count(*) OVER (PARTITION BY folder, file_name) AS n_versions
+  FROM statement_files
+) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB dialect) for statement_label: the label of every
+# current, readable file that has at least one line.
+STATEMENT_LABEL_SQL = """
+WITH cur AS (
+  SELECT folder, file_name, file_id,
+         row_number() OVER (PARTITION BY folder, file_name
+                            ORDER BY uploaded_at DESC, file_id DESC) AS rn
+  FROM statement_files
+)
+SELECT folder, file_name,
+       split_part(regexp_replace(file_name, '\\.[^.]*$', ''), '_', 1) AS statement
+FROM cur
+WHERE rn = 1
+  AND strpos(file_name, '/') = 0
+  AND (suffix(file_name, '.csv') OR suffix(file_name, '.CSV'))
+  AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')
+  AND file_id IN (SELECT file_id FROM statement_lines)
+"""
+
+
 def current_file_versions(files: DataFrame) -> DataFrame:
     """One row per (folder, file_name): the newest upload wins, ties to the
     larger file_id; also the first upload time and the number of uploads."""
