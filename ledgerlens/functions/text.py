@@ -29,7 +29,7 @@ WHITESPACE_CLASS = (
 # doubled quotes inside and any stray text after the closing quote) or a plain
 # run up to the next comma. Possessive quantifiers keep long fields linear.
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-_QUOTED_BODY = r'(?s)^"((?:[^"]|"")*)"(.*)$'
+_QUOTED_BODY = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
 
 
 def csv_fields(record: Column) -> Column:

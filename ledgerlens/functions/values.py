@@ -17,9 +17,10 @@ MONTH_ABBREVIATIONS = (
     "Jul", "Aug", "Sep", "Oct", "Nov", "Dec",
 )
 
-_DATE_4 = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_DATE_2 = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
-_AMOUNT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+# Years start at 0001; \z (unlike $) does not accept a trailing newline.
+_DATE_4 = r"\A(\d{1,2})/(\d{1,2})/((?!0000)\d{4})\z"
+_DATE_2 = r"\A(\d{1,2})/(\d{1,2})/(\d{2})\z"
+_AMOUNT = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
 _MONTH_LABEL = r"^(" + "|".join(MONTH_NAMES) + r")(\d{4})$"
 
 

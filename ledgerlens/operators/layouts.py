@@ -130,9 +130,10 @@ def normalize_records(rows: DataFrame) -> DataFrame:
     n = F.size("fields")
     w = F.col("width")
     extras = F.slice("fields", w + 1, F.greatest(n - w, F.lit(1)))
-    extra_bad = (n > w + 1) | ((n == w + 1) & (F.element_at("fields", -1) != ""))
+    extra_bad = (n > w + 1) | ((n == w + 1) & (F.try_element_at("fields", F.lit(-1)) != ""))
     extra_value = F.coalesce(
-        F.element_at(F.filter(extras, lambda x: x != ""), 1), F.element_at(extras, 1)
+        F.try_element_at(F.filter(extras, lambda x: x != ""), F.lit(1)),
+        F.try_element_at(extras, F.lit(1)),
     )
     bad_date = date_v.isNotNull() & txn_date.isNull()
 
