@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     decontamination,
+    html_text,
     quality_classifier,
     quality_rules,
+    subword_codec,
     toxicity,
     url_filter,
 )
@@ -70,3 +72,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     judged, name = url_filter.filter_urls(pages)
     return judged.select("page_id", f"{name}.*")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    hosted = pages.withColumn("host", url_filter.host_of(F.col("url")))
+    found, name = html_text.extract_text(hosted, "host")
+    return found.select(
+        "page_id", "url", F.col(name).alias("text"), F.length(name).cast("long").alias("n_chars")
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword ids of every document, segmented with seeded merge dropout."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    ids = subword_codec.encoded("text", subword_codec.share_pieces(spark))
+    return docs.select("doc_id", ids.alias("pieces")).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces"
+    )
