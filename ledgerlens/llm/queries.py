@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import (
     decontamination,
     html_text,
+    near_duplicates,
     quality_classifier,
     quality_rules,
     subword_codec,
@@ -91,3 +92,10 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", ids.alias("pieces")).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces"
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near duplicates and number of verified links of every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found, name = near_duplicates.classes(docs)
+    return found.select("doc_id", f"{name}.*")
