@@ -195,10 +195,11 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, str]
     """``docs`` with a struct column on near duplicates, and its name.
 
     ``class_id`` is the smallest ``doc_id`` among all documents that copies and
-    verified links join, ``n_links`` the number of verified links of the
-    document's text to other texts. Texts without a word are alike only if they
-    are equal. A null text is in a class of its own, and so is a text whose
-    documents all have a null id; its ``class_id`` is its own id or null.
+    verified links join, null if all their ids are null. ``n_links`` is the
+    number of verified links of the document's text to other texts, and
+    ``text_class`` a digest that only the members of a class share. Texts
+    without a word are alike only if they are equal. A document with a null text
+    is in a class of its own.
     """
     name = free_name(docs, "duplicates")
     links = similar_texts(docs, least)
@@ -211,15 +212,28 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, str]
     first = ids.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     named = first.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    found = saved(
-        named.join(smallest, "component").select(
-            F.col("node").alias(f"{name}_node"), "class_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-        ),
-        "text-classes",
+    found = saved(named.join(smallest, "component"), "text-classes").select(
+        F.col("node").alias(f"{name}_node"),
+        F.col("component").alias(f"{name}_class"),
+        F.col("class_id").alias(f"{name}_id"),
+        F.col("n_links").alias(f"{name}_links"),
     )
     joined = docs.join(found, _node() == F.col(f"{name}_node"), "left")
+    without_text = F.concat_ws(" ", F.lit("no text"), F.col("doc_id").cast("string"))
     entry = F.struct(
-        F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.col(f"{name}_id")).alias("class_id"),
+        F.coalesce(F.col(f"{name}_links"), F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.col(f"{name}_class"), F.unhex(F.md5(without_text))).alias("text_class"),
     )
     return joined.withColumn(name, entry).select(*docs.columns, name), name
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """One document of every class, the one with the smallest id, with its own columns.
+
+    Of rows that repeat this id in one class, any one stays.
+    """
+    found, name = classes(docs)
+    first = found.where(F.col("doc_id").eqNullSafe(F.col(f"{name}.class_id")))
+    key = free_name(first, "text_class")
+    return first.withColumn(key, F.col(f"{name}.text_class")).dropDuplicates([key]).select(*docs.columns)

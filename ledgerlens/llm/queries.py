@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     decontamination,
+    domain_scores,
     html_text,
     near_duplicates,
     quality_classifier,
@@ -98,4 +99,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near duplicates and number of verified links of every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     found, name = near_duplicates.classes(docs)
-    return found.select("doc_id", f"{name}.*")
+    return found.select("doc_id", f"{name}.class_id", f"{name}.n_links")
+
+
+def conversation_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document reads like the conversations rather than like the documents."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return domain_scores.domain_scores(docs, table(spark, data_dir, "conversations").select("text"))
