@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import free_name, saved, words_of
+from ledgerlens.llm.common import free_name, saved, slices, words_of
 from ledgerlens.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -32,7 +32,7 @@ TREES = 20
 KEY_HASHES = 8
 RECALL = 0.9999
 NEIGHBOURS = 3
-CACHED_WORDS = 500_000
+COMPARED_AT_ONCE = 256
 
 _MIX = np.random.default_rng(5).integers(1, 2**32, (2, TREES * KEY_HASHES), dtype=np.uint32) | np.uint32(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -46,15 +46,7 @@ def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int
     return length
 
 
-class WordCodes(dict):
-    """64-bit hashes of words, computed on first use."""
-
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = xxhash.xxh64_intdigest(word)
-        return code
-
-
-def shingles(text: str | None, codes: WordCodes | None = None) -> np.ndarray:
+def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of five words.
 
     A shorter text, if it has a word, is one shingle; others have none.
@@ -62,8 +54,7 @@ def shingles(text: str | None, codes: WordCodes | None = None) -> np.ndarray:
     words = words_of(text)
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    codes = WordCodes() if codes is None else codes
-    h = np.array(list(map(codes.__getitem__, words)), dtype=np.uint64)
+    h = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
     size = min(SHINGLE_WORDS, len(words))
     runs = np.zeros(len(h) - size + 1, dtype=np.uint64)
     for k in range(size):
@@ -148,11 +139,8 @@ def signed(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<binary>")
     def keys(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codes = WordCodes()
         for part in parts:
-            if len(codes) > CACHED_WORDS:
-                codes.clear()
-            runs = [shingles(t, codes) for t in part]
+            runs = map(shingles, part)
             yield pd.Series([signature(r) if len(r) else None for r in runs], dtype=object)
 
     marked = docs.select(_node().alias("node"), keys("text").alias("keys"))
@@ -167,12 +155,12 @@ def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
 
     @F.pandas_udf("double")
     def compare(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        codes = WordCodes()
         for left, right in parts:
-            if len(codes) > CACHED_WORDS:
-                codes.clear()
-            sets = {t: shingles(t, codes) for t in set(left) | set(right)}
-            yield pd.Series([similarity(sets[x], sets[y]) for x, y in zip(left, right)], dtype="float64")
+            found = []
+            for some in slices(list(zip(left, right)), COMPARED_AT_ONCE):
+                sets = {text: shingles(text) for text in {t for pair in some for t in pair}}
+                found += [similarity(sets[x], sets[y]) for x, y in some]
+            yield pd.Series(found, dtype="float64")
 
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
