@@ -29,26 +29,35 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import slices
+
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
 KEYS = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 512
 LONG_WORD = 256
 
 _NONE = float("-inf")
 _SPACE = "▁"
 # Pieces hold the space mark only at their start, so merges never leave these.
-_WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*+|[^{_SPACE}]++")
+_WORD = f"{_SPACE}+[^{_SPACE}]*+|[^{_SPACE}]++"
+# If no piece joins a Latin letter to another sign, words end there as well.
+_LATIN = "A-Za-zÀ-ɏ"
+_MIXED = re.compile(f"[{_LATIN}][^{_LATIN}]|[^{_LATIN}{_SPACE}][{_LATIN}]")
+_SHORT_WORD = f"{_SPACE}*+[{_LATIN}]++|{_SPACE}*+[^{_LATIN}{_SPACE}]++|{_SPACE}++"
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """The merge table of a model: id and merge score of every piece, and the byte pieces' ids."""
+    """The merge table of a model: id and merge score of every piece, the byte
+    pieces' ids, and a pattern for the words that merges never leave."""
 
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
+    word: str
 
 
 def load_pieces(path: str | None = None) -> Pieces:
@@ -65,7 +74,8 @@ def load_pieces(path: str | None = None) -> Pieces:
         if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
     ]
     pieces = {model.id_to_piece(i): i for i in plain}
-    return Pieces(pieces, {p: model.get_score(i) for p, i in pieces.items()}, byte_ids)
+    scores = {p: model.get_score(i) for p, i in pieces.items()}
+    return Pieces(pieces, scores, byte_ids, _WORD if any(map(_MIXED.search, pieces)) else _SHORT_WORD)
 
 
 def _piece_ids(symbols: list[str], pieces: Pieces) -> list[int]:
@@ -145,6 +155,7 @@ class Encoder:
 
     def __init__(self, pieces: Pieces, dropout: float = DROPOUT, seed: int = SEED):
         self.pieces, self.dropout, self.seed = pieces, dropout, seed
+        self.split = re.compile(pieces.word).findall
         self.known: list[dict[str, bytes]] = [{} for _ in range(KEYS if dropout else 1)]
 
     def _words(self, words: list[str], start: int) -> bytes:
@@ -172,7 +183,7 @@ class Encoder:
         mark = np.array([self.pieces.byte_ids[b] for b in _SPACE.encode()], dtype=np.int32).tobytes()
         parts = text.split(_SPACE)
         parts[0] = " " + parts[0]
-        ids = mark.join(self._words(_WORD.findall(p.replace(" ", _SPACE)), start) for p in parts)
+        ids = mark.join(self._words(self.split(p.replace(" ", _SPACE)), start) for p in parts)
         return np.frombuffer(ids, dtype=np.int32)
 
 
@@ -200,7 +211,8 @@ def encoded(text: str, pieces: Broadcast, dropout: float = DROPOUT, seed: int =
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(pieces.value, dropout, seed)
         for part in parts:
-            yield pd.Series([encoder.encode(t) for t in part], dtype=object)
+            for some in slices(part.tolist(), TEXTS_AT_ONCE):
+                yield pd.Series([encoder.encode(t) for t in some], dtype=object)
 
     return encode(text)
 
