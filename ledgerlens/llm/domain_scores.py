@@ -45,8 +45,24 @@ def bigrams(text: str | None, vocabulary: Vocabulary) -> np.ndarray:
     return codes[:-1] * VOCABULARY + codes[1:]
 
 
+def most_frequent(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with the highest ``n``, at most ``size`` of them.
+
+    Rows of nearly equal ``n`` are taken together or not at all. Only the sizes
+    of these steps reach the driver, whatever the number of rows.
+    """
+    step = F.floor(F.log2("n") * 32).cast("int")
+    left, least = size, None
+    for s, rows_there in sorted(rows.groupBy(step).count().collect(), reverse=True):
+        left -= rows_there
+        if left < 0:
+            break
+        least = s
+    return rows.where(step >= least) if least is not None else rows.limit(0)
+
+
 def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """The most frequent words of ``text``, ties by the word."""
+    """The most frequent words of ``text``, numbered by frequency."""
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -55,15 +71,12 @@ def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
                 seen.update(words_of(text))
             yield pd.DataFrame({"word": list(seen), "n": np.fromiter(seen.values(), np.int64, len(seen))})
 
-    top = (
-        texts.select("text")
-        .mapInPandas(count, "word binary, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(size - 2)
+    counts = saved(
+        texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
+        "word-counts",
     )
-    return Vocabulary({bytes(r["word"]): k for k, r in enumerate(top.collect(), 2)})
+    top = sorted(most_frequent(counts, size - 2).collect(), key=lambda r: (-r["n"], r["word"]))
+    return Vocabulary({bytes(r["word"]): k for k, r in enumerate(top, 2)})
 
 
 def bigram_losses(target: DataFrame, background: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -133,7 +146,7 @@ def domain_scores(docs: DataFrame, target: DataFrame, frequent: int = FREQUENT)
     """
     vocabulary = learn_vocabulary(docs.select("text").unionByName(target.select("text")))
     table = bigram_losses(target, docs, vocabulary)
-    top = table.orderBy(F.desc("n"), "bigram").limit(frequent).toPandas().sort_values("bigram")
+    top = most_frequent(table, frequent).toPandas().sort_values("bigram")
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(
         (vocabulary, top["bigram"].to_numpy(), top[["target_loss", "background_loss"]].to_numpy())
