@@ -20,11 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import saved, words_of
+from ledgerlens.llm.common import saved, slices, words_of
 
 VOCABULARY = 1 << 14
 FREQUENT = 1 << 18
 PRIOR = 5.0
+TEXTS_AT_ONCE = 2500
 
 _UNKNOWN, _START = 0, 1
 
@@ -45,6 +46,10 @@ def bigrams(text: str | None, vocabulary: Vocabulary) -> np.ndarray:
     return codes[:-1] * VOCABULARY + codes[1:]
 
 
+def _some_texts(parts: Iterator[pd.DataFrame]) -> Iterator[list]:
+    return (some for part in parts for some in slices(part["text"].tolist(), TEXTS_AT_ONCE))
+
+
 def most_frequent(rows: DataFrame, size: int) -> DataFrame:
     """The rows with the highest ``n``, at most ``size`` of them.
 
@@ -65,9 +70,9 @@ def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     """The most frequent words of ``text``, numbered by frequency."""
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
+        for some in _some_texts(parts):
             seen: Counter = Counter()
-            for text in part["text"]:
+            for text in some:
                 seen.update(words_of(text))
             yield pd.DataFrame({"word": list(seen), "n": np.fromiter(seen.values(), np.int64, len(seen))})
 
@@ -89,9 +94,8 @@ def bigram_losses(target: DataFrame, background: DataFrame, vocabulary: Vocabula
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        for part in parts:
-            found = [bigrams(t, known) for t in part["text"]]
-            keys, n = np.unique(np.concatenate(found), return_counts=True) if found else ([], [])
+        for some in _some_texts(parts):
+            keys, n = np.unique(np.concatenate([bigrams(t, known) for t in some]), return_counts=True)
             yield pd.DataFrame({"bigram": keys, "n": n})
 
     def counted(texts: DataFrame, name: str) -> DataFrame:
@@ -156,9 +160,9 @@ def domain_scores(docs: DataFrame, target: DataFrame, frequent: int = FREQUENT)
     def settled(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         """Sums over a text's frequent bigrams, and its other bigrams."""
         known, keys, losses = shared.value
-        for part in parts:
+        for some in (x for part in parts for x in slices(part.tolist(), TEXTS_AT_ONCE)):
             rows = []
-            for text in part:
+            for text in some:
                 found = bigrams(text, known)
                 at = np.searchsorted(keys, found).clip(max=max(len(keys) - 1, 0))
                 common = keys[at] == found if len(keys) else np.zeros(len(found), dtype=bool)
