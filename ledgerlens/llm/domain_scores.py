@@ -67,7 +67,10 @@ def most_frequent(rows: DataFrame, size: int) -> DataFrame:
 
 
 def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """The most frequent words of ``text``, numbered by frequency."""
+    """The most frequent words of ``text``, numbered by frequency.
+
+    A word that occurs only once in all texts stays unknown.
+    """
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in _some_texts(parts):
@@ -77,7 +80,11 @@ def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
             yield pd.DataFrame({"word": list(seen), "n": np.fromiter(seen.values(), np.int64, len(seen))})
 
     counts = saved(
-        texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
+        texts.select("text")
+        .mapInPandas(count, "word binary, n long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 1"),
         "word-counts",
     )
     top = sorted(most_frequent(counts, size - 2).collect(), key=lambda r: (-r["n"], r["word"]))
