@@ -22,7 +22,16 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_WORD_BYTES).split() if text else []
 
 
+TEXTS_PER_BATCH = 1000
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of texts.
+
+    Texts can be long, so Python tasks of the session take fewer rows at a time
+    than Spark's default of 10,000.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

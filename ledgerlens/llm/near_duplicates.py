@@ -195,12 +195,14 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, str]
     degree = (
         links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     )
-    linked = saved(groups.join(degree, "node"), "linked-texts")
+    linked = groups.join(degree, "node")
     ids = docs.select(_node().alias("node"), "doc_id").where("node is not null")
     first = ids.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    named = first.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = saved(
+        first.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")), "text-classes"
+    )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    found = saved(named.join(smallest, "component"), "text-classes").select(
+    found = named.join(smallest, "component").select(
         F.col("node").alias(f"{name}_node"),
         F.col("component").alias(f"{name}_class"),
         F.col("class_id").alias(f"{name}_id"),

@@ -131,7 +131,7 @@ def judge(docs: DataFrame, host: str = "source", limit: float = MAX_HOST_FAILURE
     name, key = free_name(docs, "quality_rules"), free_name(docs, "quality_host")
     measured = docs.withColumn(name, measures(F.col("text")))
     failed = measured.select(F.col(host).alias("host"), base_failed(F.col(name)).alias("failed"))
-    verdicts = saved(host_verdicts(failed, limit), "host-verdicts").select(
+    verdicts = host_verdicts(failed, limit).select(
         F.col("host").alias(key), F.struct("failure_rate", "rejected").alias(f"{key}_verdict")
     )
     joined = measured.join(verdicts, measured[host] == verdicts[key], "left")
