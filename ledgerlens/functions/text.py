@@ -28,8 +28,14 @@ WHITESPACE_CLASS = (
 # One CSV field after a separating comma: either a double-quoted run (with
 # doubled quotes inside and any stray text after the closing quote) or a plain
 # run up to the next comma. Possessive quantifiers keep long fields linear.
-_FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-_QUOTED_BODY = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
+_FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
+_QUOTED_BODY = r'(?s)\A"((?:[^"]++|"")*+)(?:"(.*))?\z'
+
+# Whole fields of a line, each with its comma, then a quoted field that the
+# line leaves open. A byte-order mark may precede the first field.
+_OPEN_FIELD = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]++|"")*+\z'
+_OPENS_QUOTE = r'(?s)\A\x{feff}?' + _OPEN_FIELD
+_KEEPS_OPEN = r'(?s)\A(?:[^"]++|"")*+(?:\z|"[^,]*+,' + _OPEN_FIELD + ")"
 
 
 def csv_fields(record: Column) -> Column:
@@ -56,6 +62,16 @@ def csv_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(tokens, unquote)).otherwise(plain)
 
 
+def opens_quote(line: Column) -> Column:
+    """Does a line that starts outside quotes end inside a quoted field?"""
+    return line.contains('"') & line.rlike(_OPENS_QUOTE)
+
+
+def keeps_quote_open(line: Column) -> Column:
+    """Does a line that starts inside a quoted field end inside one?"""
+    return ~line.contains('"') | line.rlike(_KEEPS_OPEN)
+
+
 def null_if_missing(value: Column) -> Column:
     """Null for an empty value or one of the missing-value tokens."""
     return F.when(
@@ -72,8 +88,3 @@ def collapse_whitespace(value: Column) -> Column:
 def strip_final_cr(line: Column) -> Column:
     """Drop one carriage return that ends a physical line."""
     return F.regexp_replace(line, r"\r\z", "")
-
-
-def count_char(value: Column, ch: str) -> Column:
-    """Number of occurrences of a single character in a string column."""
-    return F.length(value) - F.length(F.replace(value, F.lit(ch), F.lit("")))

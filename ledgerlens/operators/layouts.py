@@ -34,9 +34,7 @@ FORMATS = tuple(layout[0] for layout in LAYOUTS)
 UNKNOWN = "unknown"
 
 LOADED, ERROR, UNKNOWN_FORMAT = "loaded", "error", "unknown_format"
-BAD_DATE, BAD_AMOUNT, EXTRA_VALUE, UNCLOSED_QUOTE = (
-    "bad_date", "bad_amount", "extra_value", "unclosed_quote",
-)
+BAD_DATE, BAD_AMOUNT, EXTRA_VALUE = "bad_date", "bad_amount", "extra_value"
 
 
 def detect_format(header: Column) -> Column:
@@ -154,7 +152,7 @@ def normalize_records(rows: DataFrame) -> DataFrame:
 
 
 def file_info(read_files: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per read file: folder, file_name, file_id, uploaded_at, unclosed_quote,
+    """Per read file: folder, file_name, file_id, uploaded_at,
     statement, header (empty when the file has only blank lines) and format."""
     joined = read_files.join(headers, "file_id", "left")
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
@@ -163,7 +161,6 @@ def file_info(read_files: DataFrame, headers: DataFrame) -> DataFrame:
         "file_name",
         "file_id",
         "uploaded_at",
-        "unclosed_quote",
         statement_label(F.col("file_name")).alias("statement"),
         header.alias("header"),
     ).withColumn("format", detect_format(F.col("header")))
@@ -188,7 +185,7 @@ def audit(info: DataFrame, normalized: DataFrame) -> DataFrame:
     j = info.join(per_file, "file_id", "left")
     status = (
         F.when(F.col("format") == UNKNOWN, F.lit(UNKNOWN_FORMAT))
-        .when(F.col("unclosed_quote") | F.col("first_bad").isNotNull(), F.lit(ERROR))
+        .when(F.col("first_bad").isNotNull(), F.lit(ERROR))
         .otherwise(F.lit(LOADED))
     )
     return j.select(
@@ -202,9 +199,6 @@ def audit(info: DataFrame, normalized: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("n_rows"),
         F.when(status == ERROR, F.col("first_bad.record_no")).alias("bad_record_no"),
-        F.when(
-            status == ERROR,
-            F.coalesce(F.col("first_bad.bad_reason"), F.lit(UNCLOSED_QUOTE)),
-        ).alias("bad_reason"),
+        F.when(status == ERROR, F.col("first_bad.bad_reason")).alias("bad_reason"),
         F.when(status == ERROR, F.col("first_bad.bad_value")).alias("bad_value"),
     )

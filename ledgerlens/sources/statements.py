@@ -2,18 +2,18 @@
 
 Statement files arrive as two tables: one row per uploaded file version and
 one row per physical line. Turning lines back into CSV records needs the quote
-state at the start of every line, which is a running count over the whole
-file. A window over a whole file would put the largest file (a bulk export can
+state at the start of every line, which depends on all lines before it in the
+file. A quote opens a field only at the field's start. A window over a whole file would put the largest file (a bulk export can
 hold a tenth of all lines) into a single task, so the file is cut into chunks
 of ``chunk_lines`` consecutive line numbers and the running count is done in
 two levels:
 
 1. one shuffle of the lines by ``(file_id, chunk)``; inside a chunk a window
-   computes quote counts and record starts for both possible quote states at
-   the chunk's start (outside or inside a quoted field);
-2. a per-chunk summary (a few rows per file) gets a running sum per file that
-   says which quote state each chunk really starts in and how many records
-   precede it;
+   finds the quote state before every line, and the record starts, for both
+   possible states at the chunk's start (outside or inside a quoted field);
+2. a per-chunk summary (a few rows per file) is combined the same way along
+   each file, which tells the state that each chunk really starts in and how
+   many records precede it;
 3. the summary joins back on ``(file_id, chunk)``, the partitioning the lines
    already have, and every line learns its record number.
 
@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import count_char, csv_fields, strip_final_cr
+from ledgerlens.functions.text import csv_fields, keeps_quote_open, opens_quote, strip_final_cr
 from ledgerlens.session import materialize
 
 CHUNK_LINES = 1 << 16
@@ -116,8 +116,7 @@ class ScannedRecords:
     ``chunks``: file_id, chunk plus per-file facts (one row per chunk), used
     to attach per-file information to record-level data without a join on
     file_id alone.
-    ``files``: the read files: folder, file_name, file_id, uploaded_at,
-    unclosed_quote (the file ends inside a quoted field).
+    ``files``: the read files: folder, file_name, file_id, uploaded_at.
     """
 
     records: DataFrame
@@ -139,6 +138,30 @@ def _unique_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
     )
 
 
+def _quote_states(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add ``in0`` and ``in1``: is a quoted field open before this row, if the
+    group starts outside (0) or inside (1) one?
+
+    ``open0`` and ``open1`` say the same for the end of each row, given its own
+    start. A row where both agree settles the state; since then, or since the
+    start, only the number of rows that swap it counts.
+    """
+    window = Window.partitionBy(*keys).orderBy(order)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.sum((F.col("open0") & ~F.col("open1")).cast("int"))
+    settled = F.when(F.col("open0") == F.col("open1"), F.struct("open0", "_upto"))
+    found = (
+        rows.withColumn("_upto", swaps.over(window.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_before", F.coalesce(swaps.over(before), F.lit(0)))
+        .withColumn("_settled", F.last(settled, ignorenulls=True).over(before))
+    )
+    last = F.col("_settled")
+    since = (F.col("_before") - F.coalesce(last["_upto"], F.lit(0))) % 2 == 1
+    for s in (0, 1):
+        found = found.withColumn(f"in{s}", F.coalesce(last["open0"], F.lit(bool(s))) != since)
+    return found.drop("_upto", "_before", "_settled")
+
+
 def scan_records(
     files: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK_LINES
 ) -> ScannedRecords:
@@ -146,42 +169,42 @@ def scan_records(
     cand = candidate_files(files)
 
     text = strip_final_cr(F.col("line"))
-    base = _unique_lines(lines, chunk_lines).select(
-        "file_id", "chunk", "line_no", text.alias("text")
-    ).withColumn("q", count_char(F.col("text"), '"'))
-
-    in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    qx = F.coalesce(F.sum("q").over(before), F.lit(0))
-    windowed = base.withColumn("qx", qx)
+    current = lines.join(cand.select("file_id"), "file_id", "left_semi")
+    base = _unique_lines(current, chunk_lines).select(
+        "file_id", "chunk", "line_no", text.alias("text"),
+        opens_quote(text).alias("open0"), keeps_quote_open(text).alias("open1"),
+    )
+    windowed = _quote_states(base, ["file_id", "chunk"], "line_no")
+    upto = Window.partitionBy("file_id", "chunk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     # Record starts under each possible quote state at the chunk's start:
-    # state 0 = outside quotes, state 1 = inside a quoted field.
+    # 0 = outside quotes, 1 = inside a quoted field.
     nonblank = F.col("text") != ""
-    s0 = (F.col("qx") % 2) == 0
-    s1 = ~s0
-    windowed = windowed.withColumn(
-        "cum0", F.sum(F.when(s0 & nonblank, 1).otherwise(0)).over(upto)
-    ).withColumn("cum1", F.sum(F.when(s1 & nonblank, 1).otherwise(0)).over(upto))
+    for s in (0, 1):
+        starts = F.when(~F.col(f"in{s}") & nonblank, 1).otherwise(0)
+        windowed = windowed.withColumn(f"cum{s}", F.sum(starts).over(upto))
+    # Everything below reads this copy, so the raw lines are read once.
+    windowed = materialize(windowed)
+
+    def state_after(s: int) -> F.Column:
+        last = F.col("last")
+        return F.when(last[f"in{s}"], last["open1"]).otherwise(last["open0"]).alias(f"open{s}")
 
     summary = windowed.groupBy("file_id", "chunk").agg(
-        F.sum("q").alias("qsum"),
-        F.sum(F.when(s0 & nonblank, 1).otherwise(0)).alias("n0"),
-        F.sum(F.when(s1 & nonblank, 1).otherwise(0)).alias("n1"),
+        F.max_by(F.struct("in0", "in1", "open0", "open1"), "line_no").alias("last"),
+        F.max("cum0").alias("n0"),
+        F.max("cum1").alias("n1"),
         F.min("line_no").alias("first_no"),
         F.min_by("text", "line_no").alias("first_text"),
-    )
-    summary = summary.join(cand.select("file_id"), "file_id", "left_semi")
+    ).select("file_id", "chunk", state_after(0), state_after(1), "n0", "n1", "first_no", "first_text")
 
     per_file = Window.partitionBy("file_id")
     prior = Window.partitionBy("file_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carry = F.coalesce(F.sum("qsum").over(prior), F.lit(0)) % 2
-    chunks = summary.withColumn("carry", carry.cast("int"))
-    chunks = chunks.withColumn(
-        "n_here", F.when(F.col("carry") == 0, F.col("n0")).otherwise(F.col("n1"))
-    )
+    chunks = _quote_states(summary, ["file_id"], "chunk").withColumn("carry", F.col("in0"))
+    chunks = chunks.withColumn("n_here", F.when(F.col("carry"), F.col("n1")).otherwise(F.col("n0")))
     first_chunk = F.min("chunk").over(per_file)
     chunks = (
         chunks.withColumn("recs_before", F.coalesce(F.sum("n_here").over(prior), F.lit(0)))
@@ -194,11 +217,7 @@ def scan_records(
                 ).otherwise(0)
             ).over(per_file),
         )
-        .withColumn("unclosed_quote", (F.sum("qsum").over(per_file) % 2) == 1)
-        .select(
-            "file_id", "chunk", "carry", "recs_before", "file_first_no",
-            "bom_blank", "unclosed_quote",
-        )
+        .select("file_id", "chunk", "carry", "recs_before", "file_first_no", "bom_blank")
     )
 
     # The chunk table is small (one row per chunk) and feeds every later
@@ -209,28 +228,21 @@ def scan_records(
     text2 = F.when(
         is_first & F.col("text").startswith(BOM), F.expr("substring(text, 2)")
     ).otherwise(F.col("text"))
-    start = ((F.col("carry") + F.col("qx")) % 2) == 0
-    cum = F.when(F.col("carry") == 0, F.col("cum0")).otherwise(F.col("cum1"))
+    inside = F.when(F.col("carry"), F.col("in1")).otherwise(F.col("in0"))
+    cum = F.when(F.col("carry"), F.col("cum1")).otherwise(F.col("cum0"))
     placed = placed.select(
         "file_id",
         "chunk",
         "line_no",
-        "q",
-        "unclosed_quote",
         text2.alias("text"),
-        start.alias("start"),
+        (~inside).alias("start"),
+        (~inside & ~F.col("open0")).alias("whole"),
         (F.col("recs_before") + cum - F.col("bom_blank") - 1).alias("record_no"),
     ).where(~F.col("start") | (F.col("text") != ""))
 
-    single = placed.where(F.col("start") & ((F.col("q") % 2) == 0)).select(
-        "file_id", "chunk", "record_no", F.col("text").alias("record")
-    )
-    # Pieces of records that continue on later lines. A file that ends inside
-    # a quoted field is malformed; its open tail is not grouped (it could run
-    # to the end of a huge file) and the file is rejected downstream.
-    pieces = placed.where(
-        ~(F.col("start") & ((F.col("q") % 2) == 0)) & ~F.col("unclosed_quote")
-    )
+    single = placed.where("whole").select("file_id", "chunk", "record_no", F.col("text").alias("record"))
+    # Lines of records that continue; a quote that never closes ends with the file.
+    pieces = placed.where("not whole")
     multi = pieces.groupBy("file_id", "record_no").agg(
         F.min("chunk").alias("chunk"),
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
@@ -242,10 +254,9 @@ def scan_records(
     )
     records = single.unionByName(multi).where(F.col("record_no") >= 0)
 
-    read = cand.join(
-        chunks.groupBy("file_id").agg(F.max("unclosed_quote").alias("unclosed_quote")),
-        "file_id",
-    ).select("folder", "file_name", "file_id", "uploaded_at", "unclosed_quote")
+    read = cand.join(chunks.select("file_id").distinct(), "file_id").select(
+        "folder", "file_name", "file_id", "uploaded_at"
+    )
     return ScannedRecords(
         records=records,
         chunks=chunks.select("file_id", "chunk"),

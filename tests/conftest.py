@@ -10,7 +10,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 
-from ledgerlens.session import local_session  # noqa: E402
+from ledgerlens.session import local_session
 
 
 def data_root() -> str:
