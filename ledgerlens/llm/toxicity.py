@@ -33,6 +33,7 @@ LEXICON_TERMS = 5_000
 BEGINNINGS = (4, 5, 6)
 NEAR_WORDS = 5
 THRESHOLD = 0.5
+FITTED_PERCENT = 70
 
 # Second-person pronouns in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -124,7 +125,11 @@ def features(lexicon: frozenset[bytes], text: str = "text") -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lexicon, trees and calibration; ``trees`` is None if the labels had one class only."""
+    """Lexicon, trees and calibration.
+
+    With too few labels to fit and calibrate on both classes ``trees`` is None,
+    and every document scores the labels' share of toxic ones.
+    """
 
     lexicon: frozenset[bytes]
     trees: GBTClassificationModel | None
@@ -154,9 +159,10 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) ->
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks."""
     training = saved(training_rows(docs, labels, rows), "toxicity-training")
-    counts = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
-    rate = counts.get(1, 0) / max(1, sum(counts.values()))
-    if len(counts) < 2:
+    fitted = F.col("part") < FITTED_PERCENT
+    counts = {(r["fitted"], r["label"]): r["count"] for r in training.groupBy(fitted.alias("fitted"), "label").count().collect()}
+    rate = sum(n for (_, label), n in counts.items() if label == 1) / max(1, sum(counts.values()))
+    if len(counts) < 4:
         return ToxicityModel(frozenset(), None, None, rate)
     lexicon = learn_lexicon(training)
     seen = saved(
@@ -165,11 +171,10 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityM
     )
     trees = GBTClassifier(
         labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, stepSize=0.3, seed=7
-    ).fit(seen.where("part < 70"))
+    ).fit(seen.where(fitted))
     calibration = IsotonicRegression(labelCol="label", featuresCol="probability", featureIndex=1)
-    return ToxicityModel(
-        lexicon, trees, calibration.fit(trees.transform(seen.where("part >= 70")).select("label", "probability")), rate
-    )
+    judged = trees.transform(seen.where(~fitted)).select("label", "probability")
+    return ToxicityModel(lexicon, trees, calibration.fit(judged), rate)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> tuple[DataFrame, str]:
