@@ -98,7 +98,7 @@ def match_custom_rules(payees: DataFrame, rules: DataFrame) -> DataFrame:
     # the longest prefix), read once so each payee expands to at most that
     # many candidate keys.
     lengths = sorted(
-        r[0] for r in rules.select(F.length("prefix")).distinct().collect() if r[0]
+        r[0] for r in rules.select(F.length("prefix")).distinct().collect() if r[0] is not None
     )
     candidates = payees.where(F.col("payee").isNotNull()).select(
         "payee",

@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on; a cluster session is expected to carry them.
@@ -59,15 +58,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers.
 
-    With a checkpoint folder the result is written there and its lineage cut,
-    so lost executors do not force a recomputation from the raw tables;
-    otherwise it is kept in memory and on local disk.
+    The result is written to the checkpoint folder and its lineage cut, so lost
+    executors do not force a recomputation from the raw tables. On a cluster the
+    session must name a shared folder for that.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 OUTPUT_DIR_CONF = "spark.ledgerlens.output.dir"
