@@ -10,6 +10,7 @@ plan needs a materialised intermediate (see :func:`ledgerlens.session.materializ
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,13 @@ class StatementBook:
     def __init__(self, tables: StatementTables, chunk_lines: int = CHUNK_LINES):
         self.tables = tables
         self.chunk_lines = chunk_lines
+        self._reports: dict[str, DataFrame] = {}
+
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The report ``name``, built at its first use and shared by later ones."""
+        if name not in self._reports:
+            self._reports[name] = build()
+        return self._reports[name]
 
     def persist(self) -> "StatementBook":
         """Compute the audit once and share it (the validated records are

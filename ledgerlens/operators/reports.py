@@ -98,6 +98,10 @@ def merchant_fallback(book: StatementBook) -> DataFrame:
 # -- statement view ----------------------------------------------------------
 
 def statement_merchant_totals(book: StatementBook) -> DataFrame:
+    return book.once("statement_merchant_totals", lambda: _statement_merchant_totals(book))
+
+
+def _statement_merchant_totals(book: StatementBook) -> DataFrame:
     sums = book.expenses_with_merchant.groupBy("folder", "statement", "merchant").agg(
         _sum().alias("amount")
     )
@@ -116,12 +120,17 @@ def statement_totals(book: StatementBook) -> DataFrame:
     )
 
 
-def merchant_totals(book: StatementBook) -> DataFrame:
-    sums = book.expenses_with_merchant.groupBy("folder", "merchant").agg(_sum().alias("amount"))
+def ranked_merchants(sums: DataFrame) -> DataFrame:
+    """``sums`` (folder, merchant, amount) ranked within each folder, most spending first."""
     ranked = number_rows(sums, ["folder"], [F.col("amount").asc(), F.col("merchant").asc()], "rank")
     return ranked.select("folder", "merchant", F.col("rank").cast("int"), "amount")
 
 
+def merchant_totals(book: StatementBook) -> DataFrame:
+    sums = book.expenses_with_merchant.groupBy("folder", "merchant").agg(_sum().alias("amount"))
+    return book.once("merchant_totals", lambda: ranked_merchants(sums))
+
+
 def spent_amounts(book: StatementBook) -> DataFrame:
     return merchant_totals(book).select(
         "folder", "merchant", "amount", _neg("amount").alias("spent")
@@ -155,7 +164,11 @@ def statement_report(book: StatementBook) -> DataFrame:
 
 
 def overall_report(book: StatementBook) -> DataFrame:
-    mt = merchant_totals(book)
+    return closed_report(book, merchant_totals(book))
+
+
+def closed_report(book: StatementBook, mt: DataFrame) -> DataFrame:
+    """Ranked merchant totals with a closing total row for every folder of the book."""
     folders = book.statements.select("folder").distinct()
     per_folder = mt.groupBy("folder").agg(F.max("rank").alias("_last"), _sum().alias("_s"))
     total_rows = folders.join(per_folder, "folder", "left").select(
@@ -247,6 +260,10 @@ def merchant_month_pivot(book: StatementBook) -> DataFrame:
 
 
 def pivot_report(book: StatementBook) -> DataFrame:
+    return book.once("pivot_report", lambda: _pivot_report(book))
+
+
+def _pivot_report(book: StatementBook) -> DataFrame:
     pivot = merchant_month_pivot(book)
     pos = [F.abs(F.col(m)).cast(MONEY_SUM).alias(m) for m in MONTH_COLUMNS]
     total = sum((F.col(m) for m in MONTH_COLUMNS[1:]), F.col(MONTH_COLUMNS[0]))

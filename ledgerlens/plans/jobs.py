@@ -20,9 +20,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.book import StatementBook
-from ledgerlens.operators import rankings, reports
+from ledgerlens.functions.values import label_month_no, month_name
+from ledgerlens.operators import quality, rankings, reports
+from ledgerlens.operators.enriched import enriched_ledger
+from ledgerlens.operators.models import CategoryModel, MerchantModel
 from ledgerlens.sinks import reports as sinks
 
 TREND_YEAR = 2025
@@ -54,6 +58,8 @@ def ranking_trend_flow(book: StatementBook, out_dir: str, year: int = TREND_YEAR
     """Chart data: per-statement top merchants with shares, the monthly trend
     and its average, the overall top merchants and the spending summary."""
     shares = rankings.merchant_share(book, CHART_TOP_N)
+    top = rankings.top_merchants_with_other(book, CHART_TOP_N)
+    sinks.write_table(top, os.path.join(out_dir, "top_merchants_with_other"))
     sinks.write_table(shares, os.path.join(out_dir, "merchant_share"))
     sinks.write_table(rankings.monthly_trend(book, year), os.path.join(out_dir, "monthly_trend"))
     sinks.write_table(
@@ -69,6 +75,38 @@ def ranking_trend_flow(book: StatementBook, out_dir: str, year: int = TREND_YEAR
     return shares
 
 
+def quarantine_flow(book: StatementBook, out_dir: str) -> str:
+    """Store the files that no report reads; returns the table's folder."""
+    path = os.path.join(out_dir, "quarantine")
+    sinks.write_table(quality.rejected_file_quarantine(book), path)
+    return path
+
+
+def enriched_ledger_flow(
+    book: StatementBook, names: MerchantModel, categories: CategoryModel, out_dir: str
+) -> str:
+    """Store the audit and the ledger with merchants and categories, split by year."""
+    book.persist()
+    sinks.write_table(book.audit, os.path.join(out_dir, "load_audit"))
+    path = os.path.join(out_dir, "ledger")
+    enriched_ledger(book, names, categories).hint("rebalance", "year").write.partitionBy("year").parquet(path)
+    return path
+
+
+def bulk_export_split_flow(book: StatementBook, out_dir: str) -> str:
+    """Cut loaded files that no month names into one CSV output per month.
+
+    ``March2025.csv`` holds the rows dated in that month, ``Undated.csv`` those
+    without a date.
+    """
+    month = F.concat(month_name(F.month("txn_date")), F.date_format("txn_date", "yyyy"))
+    bulk = book.union_statements.where(label_month_no(F.col("statement")).isNull())
+    path = os.path.join(out_dir, "monthly_splits")
+    output = F.concat(F.coalesce(month, F.lit("Undated")), F.lit(".csv"))
+    sinks.write_monthly_splits(bulk.withColumn("output", output), path)
+    return path
+
+
 def full_report_run(book: StatementBook, out_dir: str, year: int = TREND_YEAR) -> DataFrame:
     """Every report of every folder; returns the load audit the reports
     derive from. Folders without a loaded file produce no report rows, so
@@ -77,6 +115,7 @@ def full_report_run(book: StatementBook, out_dir: str, year: int = TREND_YEAR) -
     statement_reports_flow(book, out_dir)
     pivot_report_flow(book, out_dir)
     ranking_trend_flow(book, out_dir, year)
+    quarantine_flow(book, out_dir)
     return book.audit.select(
         "folder", "file_name", "file_id", "statement", "format", "status", "n_rows"
     )

@@ -9,9 +9,22 @@ trend year are keyword arguments with the documented defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.book import StatementBook
-from ledgerlens.operators import calendar, estimates, models, payees, quality, rankings, reports
+from ledgerlens.functions.values import MONEY, MONEY_SUM
+from ledgerlens.operators import (
+    calendar,
+    enriched,
+    estimates,
+    history,
+    models,
+    payees,
+    quality,
+    rankings,
+    refunds,
+    reports,
+)
 from ledgerlens.plans import jobs
 from ledgerlens.session import output_root
 from ledgerlens.sinks import reports as sinks
@@ -89,7 +102,18 @@ displaced_files = _q(reports.displaced_files)
 # Merchants
 merchant_canonical = _q(reports.merchant_canonical)
 merchant_fallback = _q(reports.merchant_fallback)
-custom_rule_merchants = _q(quality.custom_rule_merchants)
+
+
+def custom_rule_merchants(spark, data_dir):
+    """Merchants of all payees by the user's own rules."""
+    return quality.custom_rule_merchants(book(spark, data_dir), read_table(spark, data_dir, "payee_rules"))
+
+
+def rule_change_impact(spark, data_dir):
+    """Spending that would change merchant under the user's own rules."""
+    return quality.rule_change_impact(book(spark, data_dir), read_table(spark, data_dir, "payee_rules"))
+
+
 unmatched_payees = _q(quality.unmatched_payees)
 
 # Statement-view reports
@@ -135,7 +159,14 @@ statement_gaps = _q(calendar.statement_gaps)
 # Quality
 layout_mix = _q(quality.layout_mix)
 bad_line_report = _q(quality.bad_line_report)
-rejected_file_quarantine = _q(quality.rejected_file_quarantine)
+
+
+def rejected_file_quarantine(spark, data_dir):
+    """Store the rejected files with their raw text; returns the stored table."""
+    path = jobs.quarantine_flow(book(spark, data_dir), output_root(spark, "rejected_file_quarantine"))
+    return spark.read.parquet(path)
+
+
 duplicate_transactions = _q(quality.duplicate_transactions)
 
 
@@ -221,22 +252,83 @@ def payee_similarity_clusters(spark, data_dir):
 def _write_accuracy(spark, name, accuracy):
     path = output_root(spark, f"{name}_accuracy")
     spark.createDataFrame([(name, float(accuracy))], "model string, held_out_accuracy double") \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
+
+
+def _category_model(spark, data_dir):
+    model = models.train_category_model(read_table(spark, data_dir, "payee_labels"))
+    _write_accuracy(spark, "payee_category_model", model.held_out_accuracy)
+    return model
+
+
+def _merchant_model(spark, data_dir):
+    model = models.train_merchant_model(read_table(spark, data_dir, "payee_labels"))
+    _write_accuracy(spark, "merchant_name_model", model.held_out_accuracy)
+    return model
 
 
 def payee_category_model(spark, data_dir):
     """A spending category for every distinct ledger payee."""
-    labels = read_table(spark, data_dir, "payee_labels")
-    model = models.train_category_model(labels)
-    _write_accuracy(spark, "payee_category_model", model.held_out_accuracy)
-    payees_ = book(spark, data_dir).dedup.select("payee").where("payee is not null").distinct()
-    return model.predict(payees_)
+    found = book(spark, data_dir).dedup.select("payee").where("payee is not null").distinct()
+    return _category_model(spark, data_dir).predict(found)
 
 
 def merchant_name_model(spark, data_dir):
     """A learned merchant name for every ledger payee no default rule matches."""
-    labels = read_table(spark, data_dir, "payee_labels")
-    model = models.train_merchant_model(labels)
-    _write_accuracy(spark, "merchant_name_model", model.held_out_accuracy)
     unmatched = reports.merchant_canonical(book(spark, data_dir)).where("merchant is null")
-    return model.predict(unmatched.select("payee"))
+    return _merchant_model(spark, data_dir).predict(unmatched.select("payee"))
+
+
+def category_spend(spark, data_dir):
+    """Ledger spending per folder, month and learned spending category."""
+    return enriched.category_spend(book(spark, data_dir), _category_model(spark, data_dir))
+
+
+def merchant_model_report(spark, data_dir):
+    """The overall report with learned names for payees that no rule matches."""
+    return enriched.merchant_model_report(book(spark, data_dir), _merchant_model(spark, data_dir))
+
+
+def enriched_ledger_job(spark, data_dir):
+    """Store the ledger with merchants and categories by year; returns the stored table."""
+    path = jobs.enriched_ledger_flow(
+        book(spark, data_dir),
+        _merchant_model(spark, data_dir),
+        _category_model(spark, data_dir),
+        output_root(spark, "enriched_ledger"),
+    )
+    return spark.read.parquet(path).select(
+        "folder", "seq", F.col("year").cast("int"), "txn_date", "payee", "merchant", "category", "amount"
+    )
+
+
+# Changes over time
+refunded_purchases = _q(refunds.refunded_purchases)
+
+
+def reupload_changes(spark, data_dir):
+    """Transactions that each re-uploaded file added, removed or repeated."""
+    tables = read_tables(spark, data_dir)
+    return history.reupload_changes(tables.files, tables.lines)
+
+
+def statement_total_history(spark, data_dir):
+    """Every total that a statement ever had, with the period in which it held."""
+    tables = read_tables(spark, data_dir)
+    return history.statement_total_history(tables.files, tables.lines)
+
+
+def bulk_export_split_job(spark, data_dir):
+    """Split files that span months into monthly statement files; returns the outputs' sums."""
+    path = jobs.bulk_export_split_flow(book(spark, data_dir), output_root(spark, "bulk_export_split"))
+    amount = F.col("Amount").try_cast(MONEY)
+    none = F.lit(0).cast(MONEY_SUM)
+    return (
+        sinks.read_monthly_splits(spark, path)
+        .groupBy("folder", "file_name", F.substring_index("output", ".", 1).alias("statement"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.coalesce(F.sum(amount), none).cast(MONEY_SUM).alias("amount"),
+            F.coalesce(-F.sum(F.when(amount < 0, amount)), none).cast(MONEY_SUM).alias("spent"),
+        )
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,15 +70,28 @@ def materialize(df: DataFrame) -> DataFrame:
 OUTPUT_DIR_CONF = "spark.ledgerlens.output.dir"
 
 
+def _outputs(spark: SparkSession, name: str) -> str:
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(ensure_checkpoint_dir(spark), "reports")
+    return os.path.join(root, name)
+
+
 def output_root(spark: SparkSession, name: str) -> str:
-    """Folder for a job's report files.
+    """A new folder for one run of the job ``name``.
 
-    The session setting ``spark.ledgerlens.output.dir`` names the shared
-    output root; without it, a fresh folder under the session's checkpoint
-    folder is used, so runs never share or clobber each other's files.
+    Runs lie next to each other under the session setting
+    ``spark.ledgerlens.output.dir``, or under the checkpoint folder without it.
+    Nothing that an earlier run wrote is touched; :func:`latest_output` finds the
+    run that holds now.
     """
-    root = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if not root:
-        base = ensure_checkpoint_dir(spark)
-        root = os.path.join(base, "reports", uuid.uuid4().hex)
-    return os.path.join(root, name)
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    return os.path.join(_outputs(spark, name), f"run-{started}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_output(spark: SparkSession, name: str, table: str = "") -> str:
+    """Folder of ``table`` in the newest run of the job ``name`` that finished writing it."""
+    context = spark.sparkContext
+    done = context._jvm.org.apache.hadoop.fs.Path(os.path.join(_outputs(spark, name), "run-*", table, "_SUCCESS"))
+    found = done.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"no finished run of {name}")
+    return max(status.getPath().getParent().toString() for status in found)

@@ -7,15 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("statement_files", "statement_lines", "payee_rules", "payee_labels")
-
 
 @dataclass
 class StatementTables:
     files: DataFrame
     lines: DataFrame
-    rules: DataFrame | None = None
-    labels: DataFrame | None = None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,15 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> StatementTables:
-    """The statement tables and, when present, the rule and label tables."""
-
-    def maybe(name):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        return spark.read.parquet(path) if os.path.exists(path) else None
-
     return StatementTables(
         files=read_table(spark, data_dir, "statement_files"),
         lines=read_table(spark, data_dir, "statement_lines"),
-        rules=maybe("payee_rules"),
-        labels=maybe("payee_labels"),
     )

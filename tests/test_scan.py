@@ -68,7 +68,10 @@ def test_union_matches_whole_file_reader(spark, request, which):
         (r.folder, r.file_name, r.record_no, r.txn_date, r.payee, r.amount)
         for r in book.union_statements.collect()
     )
-    key = lambda t: tuple((x is None, x) for x in t)
+
+    def key(row):
+        return tuple((x is None, x) for x in row)
+
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
