@@ -6,11 +6,11 @@ long prefix of a key lie next to each other. The prefix that must agree starts
 at the whole key and is shortened until a pair at the similarity threshold
 meets in some trie with the target probability.
 
-Copies of a text are one node. In every trie a node is compared with its
-nearest neighbours in sorted order and with the hub of its prefix group, the
-text that shares the most groups with others; so the number of comparisons
-grows with the number of texts and not with the square of a group's size. All
-candidates are verified by the exact Jaccard similarity of their shingles.
+Copies of a text are one node. All texts of a prefix group are compared with
+each other by the exact Jaccard similarity of their shingles, each pair in the
+first trie where it meets. A large group is cut into blocks, and a task compares
+one block with one other. It returns a row per text and not per pair: how many
+links the text has there and a text that links join it to.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import free_name, saved, slices, words_of
+from ledgerlens.llm.common import free_name, saved, words_of
 from ledgerlens.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -31,8 +31,8 @@ SIMILARITY = 0.8
 TREES = 20
 KEY_HASHES = 8
 RECALL = 0.9999
-NEIGHBOURS = 3
-COMPARED_AT_ONCE = 256
+BLOCK_TEXTS = 512
+SHINGLES_AT_ONCE = 1 << 13
 
 _MIX = np.random.default_rng(5).integers(1, 2**32, (2, TREES * KEY_HASHES), dtype=np.uint32) | np.uint32(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -84,49 +84,57 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
-def _forest(nodes: DataFrame, length: int) -> DataFrame:
-    """Rows of the tries: ``tree``, ``prefix``, ``key`` and ``node``, for prefixes of two texts or more."""
-    rows = nodes.select("node", F.posexplode("keys").alias("tree", "key")).select(
-        "tree", F.substring("key", 1, 2 * length).alias("prefix"), "key", "node"
-    )
-    shared = rows.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    return rows.join(shared, ["tree", "prefix"])
-
-
-def _neighbours(forest: DataFrame) -> DataFrame:
-    """Pairs of texts that lie close to each other in a trie's sorted order.
-
-    The order is dealt by range, equal keys by node, so a long group spans
-    tasks. A pair that a border separates still meets in the other tries.
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each set of ``left`` shares with each of ``right``."""
+    shared = np.zeros((len(left), len(right)))
+    known = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Row and column of every known shingle, by column."""
+        runs, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+        columns = np.searchsorted(known, runs).clip(max=max(len(known) - 1, 0))
+        found = np.flatnonzero(known[columns] == runs) if len(known) else np.zeros(0, dtype=np.int64)
+        found = found[np.argsort(columns[found], kind="stable")]
+        return rows[found], columns[found]
+
+    sides = [(len(sets), *places(sets)) for sets in (left, right)]
+    for start in range(0, len(known), SHINGLES_AT_ONCE):
+        width = min(SHINGLES_AT_ONCE, len(known) - start)
+        tables = []
+        for size, rows, columns in sides:
+            some = slice(*np.searchsorted(columns, [start, start + width]))
+            has = np.zeros((size, width), dtype=np.float32)
+            has[rows[some], columns[some] - start] = 1
+            tables.append(has)
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links, the first row that links join it to."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        if first[i] < 0:
+            new = np.arange(len(linked)) == i
+            while new.any():
+                first[new] = i
+                new = linked[new].any(axis=0) & (first < 0)
+    return first
+
+
+def groups_to_compare(nodes: DataFrame, length: int) -> DataFrame:
+    """``node``, its ``tree`` and ``group``, and the group's number of ``texts``.
+
+    Groups are texts with equal prefixes of this length in a trie. Of groups with
+    the same texts in several tries one is kept.
     """
-
-    def near(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = pd.DataFrame({"tree": [], "prefix": [], "node": []})
-        for part in parts:
-            rows = pd.concat([last, part], ignore_index=True)
-            group = rows["tree"].astype("int64").astype(str).str.cat(rows["prefix"].map(bytes.hex))
-            for k in range(1, NEIGHBOURS + 1):
-                same = (group == group.shift(-k)).to_numpy()
-                yield pd.DataFrame({"a": rows["node"][same], "b": rows["node"].shift(-k)[same]})
-            last = rows.tail(NEIGHBOURS)
-
-    ordered = forest.repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
-    return ordered.select("tree", "prefix", "node").mapInPandas(near, "a binary, b binary")
-
-
-def candidates(nodes: DataFrame, length: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of texts to compare."""
-    forest = saved(_forest(nodes, length), "forest")
-    weight = forest.groupBy("node").agg(F.sum("texts").alias("weight"))
-    hubs = (
-        forest.join(weight, "node")
-        .groupBy("tree", "prefix")
-        .agg(F.max(F.struct("weight", "node")).alias("hub"))
-        .select("tree", "prefix", F.col("hub.node").alias("hub"))
+    forest = nodes.select("node", F.posexplode("keys").alias("tree", "key")).select(
+        "node", "tree", F.xxhash64("tree", F.substring("key", 1, 2 * length)).alias("group")
     )
-    to_hub = forest.join(hubs, ["tree", "prefix"]).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    pairs = to_hub.where("a != b").unionByName(_neighbours(forest))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    members = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members{k}") for k in range(2)]
+    groups = forest.groupBy("tree", "group").agg(F.count(F.lit(1)).alias("texts"), *members).where("texts > 1")
+    kept = groups.groupBy("texts", "members0", "members1").agg(F.min(F.struct("tree", "group")).alias("kept"))
+    return forest.join(kept.select("kept.*", "texts"), ["tree", "group"])
 
 
 def _node(text: str = "text"):
@@ -147,36 +155,68 @@ def signed(docs: DataFrame) -> DataFrame:
     return marked.where("keys is not null").groupBy("node").agg(F.first("keys").alias("keys"))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The pairs whose texts have a similarity of ``least`` or more."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def compared(members: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links of a similarity of ``least`` or more between texts of one group.
+
+    A row has a ``node``, the number of its links that one task found, ``links``,
+    and ``joined``, a node that these links join it to. Every link is counted
+    once at either end.
+    """
+
+    @F.pandas_udf("binary")
+    def runs_of(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: shingles(t).tobytes())
+
+    # The groups of a text by trie, at most one in each.
+    groups = members.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("tree", "group"))).alias("by_tree"))
+    met = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.coalesce(F.col("by_tree")[t], F.lit(0)))
+    needed = saved(groups.select("node", met.alias("met")), "compared-nodes")
     copies = docs.select(_node().alias("node"), "text").groupBy("node").agg(F.first("text").alias("text"))
-    texts = saved(copies.join(needed, "node", "left_semi"), "compared-texts")
-
-    @F.pandas_udf("double")
-    def compare(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for left, right in parts:
-            found = []
-            for some in slices(list(zip(left, right)), COMPARED_AT_ONCE):
-                sets = {text: shingles(text) for text in {t for pair in some for t in pair}}
-                found += [similarity(sets[x], sets[y]) for x, y in some]
-            yield pd.Series(found, dtype="float64")
-
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
+    texts = saved(copies.join(needed, "node").select("node", "met", runs_of("text").alias("runs")), "compared-texts")
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        tree, same = part["tree"].iloc[0], part["low"].iloc[0] == part["high"].iloc[0]
+        in_low = (part["block"] == part["low"]).to_numpy()
+        part = pd.concat([part[in_low], part[~in_low]])
+        n, split = len(part), int(in_low.sum())
+        runs = [np.frombuffer(r, dtype=np.uint64) for r in part["runs"]]
+        met, sizes = np.stack(part["met"].to_list()), np.array(list(map(len, runs)))
+        left, right = slice(0, split), slice(0 if same else split, n)
+        linked = np.zeros((n, n), dtype=bool)
+        if split and right.start < n:
+            shared = shared_counts(runs[left], runs[right])
+            found = shared / (sizes[left, None] + sizes[None, right] - shared) >= least
+            for k in range(tree):
+                found &= (met[left, k, None] != met[None, right, k]) | (met[left, k, None] == 0)
+            linked[left, right] = found
+            linked |= linked.T
+            np.fill_diagonal(linked, False)
+        links, nodes = linked.sum(axis=1), part["node"].to_numpy()
+        rows = pd.DataFrame({"node": nodes, "joined": nodes[_first_reached(linked)], "links": links})
+        return rows[links > 0]
+
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
+    dealt = members.select(
+        "node", "tree", "group", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block")
+    ).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    pairs = dealt.select(
+        "node", "tree", "group", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    return (
+        pairs.join(texts, "node")
+        .groupBy("tree", "group", "low", "high")
+        .applyInPandas(compare, "node binary, joined binary, links long")
     )
-    return both.select("a", "b", compare("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= least)
 
 
 def similar_texts(docs: DataFrame, least: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Verified links ``a`` < ``b`` between distinct texts, with their similarity.
+    """Links between distinct texts as :func:`compared` gives them.
 
-    Texts are given by the digest of :func:`classes`. A group of texts that are
-    all alike is linked through its hubs and neighbours, not pair by pair.
+    Texts are given by the digest of :func:`classes`.
     """
     nodes = saved(signed(docs), "signatures")
-    pairs = saved(candidates(nodes, prefix_length(least, recall)), "candidate-pairs")
-    return saved(verified(pairs, docs, least), "similar-texts")
+    members = saved(groups_to_compare(nodes, prefix_length(least, recall)), "groups")
+    return saved(compared(members, docs, least), "similar-texts")
 
 
 def classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, str]:
@@ -191,10 +231,8 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, str]
     """
     name = free_name(docs, "duplicates")
     links = similar_texts(docs, least)
-    groups = connected_components(links)
-    degree = (
-        links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    )
+    groups = connected_components(links.select(F.col("node").alias("a"), F.col("joined").alias("b")))
+    degree = links.groupBy("node").agg(F.sum("links").alias("n_links"))
     linked = groups.join(degree, "node")
     ids = docs.select(_node().alias("node"), "doc_id").where("node is not null")
     first = ids.groupBy("node").agg(F.min("doc_id").alias("first_id"))
@@ -208,10 +246,12 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, str]
         F.col("class_id").alias(f"{name}_id"),
         F.col("n_links").alias(f"{name}_links"),
     )
-    joined = docs.join(found, _node() == F.col(f"{name}_node"), "left")
+    # With the digest as a column, a caller that needs no text does not shuffle it.
+    keyed = docs.withColumn(f"{name}_key", _node())
+    joined = keyed.join(found, F.col(f"{name}_key") == F.col(f"{name}_node"), "left")
     without_text = F.concat_ws(" ", F.lit("no text"), F.col("doc_id").cast("string"))
     entry = F.struct(
-        F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.col(f"{name}_id")).alias("class_id"),
+        F.when(F.col(f"{name}_key").isNull(), F.col("doc_id")).otherwise(F.col(f"{name}_id")).alias("class_id"),
         F.coalesce(F.col(f"{name}_links"), F.lit(0)).cast("long").alias("n_links"),
         F.coalesce(F.col(f"{name}_class"), F.unhex(F.md5(without_text))).alias("text_class"),
     )

@@ -106,6 +106,22 @@ def test_near_duplicates_match_exact_similarity(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups))
 
 
+def test_every_link_of_a_large_group_is_counted(spark):
+    rng = random.Random(4)
+    texts = []
+    for i in range(700):
+        words = prose(1, 150).split()
+        for _ in range(1 if i % 4 else 4):
+            words[rng.randrange(len(words))] = f"changed{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found, name = near_duplicates.classes(docs)
+    sets = [set(near_duplicates.shingles(t).tolist()) for t in texts]
+    expected = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert max(expected.values()) > near_duplicates.BLOCK_TEXTS
+    assert {r.doc_id: r[name].n_links for r in found.collect()} == expected
+
+
 def test_pieces_decode_to_the_text_and_vary(pieces):
     texts = [prose(1, 300), "  a  b\n\tc ", "▁", "a▁▁b", "漢字🙂\x00é", "x" * 3000, "word, (word) 12.5%\r\n", " "]
     table = subword_codec.decoder(pieces)
