@@ -1,12 +1,13 @@
 """SentencePiece BPE encoding with seeded merge dropout, and exact decoding.
 
 Encoding joins neighbouring pieces of a word, best piece first, from an agenda
-of candidate merges. With dropout each candidate is skipped if a keyed hash of
-the merged piece and its place falls below the rate. The result is always a
-segmentation that merges can reach, the same for the same seed, and it varies:
-the words of a text take ``KEYS`` hash keys in turn, beginning at a key that
-the text's own hash picks. So a word has few segmentations under one seed, and
-each task computes them once and looks them up afterwards.
+of candidate merges. With dropout each candidate is skipped at the given rate.
+Every occurrence of a word draws its own dropout from the hash of its text and its
+place there, so segmentations vary and are the same for the same seed.
+
+What is drawn is how many candidates pass until the next one is dropped. The
+segmentation depends only on the word and the numbers of its dropped candidates,
+so each task remembers it under these, whatever the draws were.
 
 Characters without a piece become byte pieces, and so does U+2581, which marks
 spaces inside pieces. Every text therefore decodes to itself.
@@ -19,7 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import chain, count, repeat
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,6 @@ from ledgerlens.llm.common import slices
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
-KEYS = 2
 CACHED_WORDS = 200_000
 TEXTS_AT_ONCE = 512
 LONG_WORD = 256
@@ -89,38 +89,70 @@ def _piece_ids(symbols: list[str], pieces: Pieces) -> list[int]:
     return found
 
 
-def segment(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> list[int]:
-    """Piece ids of one word, whose spaces are marked.
+def _passed(key: int, first: int, n: int, dropout: float) -> list[int]:
+    """Draws number ``first`` and following: candidates that pass before one is dropped."""
+    x = np.arange(first, first + n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    chance = ((x >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
+    return (np.log(chance) / np.log1p(-dropout)).astype(np.int64).tolist()
 
-    The agenda of a short word is a plain list of its neighbours' scores; the
-    highest score is taken first, the leftmost of equal ones.
-    """
+
+def _draws(key: int, dropout: float, size: int) -> Iterator[int]:
+    """All draws of a key, computed ``size`` at a time."""
+    return chain.from_iterable(_passed(key, first, size, dropout) for first in count(0, size))
+
+
+def _dropped(dropout: float, key: int) -> Iterator[int]:
+    """Numbers of the dropped candidates of one word, rising."""
+    at = -1
+    for passed in _draws(key, dropout, 64) if dropout else ():
+        at += passed + 1
+        yield at
+
+
+def segment(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> list[int]:
+    """Piece ids of one word, whose spaces are marked."""
     if len(word) > LONG_WORD:
         return _segment_long(word, pieces, dropout, key)
-    score, limit = pieces.scores.get, int(dropout * 2**64)
-    symbols, at = list(word), list(range(len(word)))
+    return _merged(word, pieces, _dropped(dropout, key))[0]
+
+
+def _merged(word: str, pieces: Pieces, dropped: Iterator[int]) -> tuple[list[int], int]:
+    """Piece ids of a short word without the dropped merges, and its number of candidates.
+
+    The agenda is a plain list of the neighbours' scores; the highest score is
+    taken first, the leftmost of equal ones.
+    """
+    score, drop, candidates = pieces.scores.get, next(dropped, -1), 0
+    symbols = list(word)
     agenda = [score(a + b, _NONE) for a, b in zip(symbols, symbols[1:])]
     while agenda:
         best = max(agenda)
         if best == _NONE:
             break
         i = agenda.index(best)
-        joined = symbols[i] + symbols[i + 1]
-        if limit and xxhash.xxh64_intdigest(f"{at[i]} {joined}", key) < limit:
+        candidates += 1
+        if candidates - 1 == drop:
+            drop = next(dropped, -1)
             agenda[i] = _NONE
             continue
+        joined = symbols[i] + symbols[i + 1]
         symbols[i] = joined
-        del symbols[i + 1], agenda[i], at[i + 1]
+        del symbols[i + 1], agenda[i]
         if i:
             agenda[i - 1] = score(symbols[i - 1] + joined, _NONE)
         if i < len(agenda):
             agenda[i] = score(joined + symbols[i + 1], _NONE)
-    return _piece_ids(symbols, pieces)
+    return _piece_ids(symbols, pieces), candidates
 
 
 def _segment_long(word: str, pieces: Pieces, dropout: float, key: int) -> list[int]:
     """The same segmentation with a heap as agenda, for text without spaces."""
-    score, limit, n = pieces.scores.get, int(dropout * 2**64), len(word)
+    score, n = pieces.scores.get, len(word)
+    dropped = _dropped(dropout, key)
+    drop, candidates = next(dropped, -1), 0
     symbols: list[str | None] = list(word)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     agenda: list[tuple[float, int, str]] = []
@@ -138,7 +170,9 @@ def _segment_long(word: str, pieces: Pieces, dropout: float, key: int) -> list[i
         right = after[left]
         if symbols[left] is None or right >= n or symbols[left] + symbols[right] != joined:
             continue
-        if limit and xxhash.xxh64_intdigest(f"{left} {joined}", key) < limit:
+        candidates += 1
+        if candidates - 1 == drop:
+            drop = next(dropped, -1)
             continue
         symbols[left], symbols[right] = joined, None
         after[left] = after[right]
@@ -156,24 +190,33 @@ class Encoder:
     def __init__(self, pieces: Pieces, dropout: float = DROPOUT, seed: int = SEED):
         self.pieces, self.dropout, self.seed = pieces, dropout, seed
         self.split = re.compile(pieces.word).findall
-        self.known: list[dict[str, bytes]] = [{} for _ in range(KEYS if dropout else 1)]
-
-    def _words(self, words: list[str], start: int) -> bytes:
-        n = len(self.known)
-        if sum(map(len, self.known)) > CACHED_WORDS * n:
-            for known in self.known:
-                known.clear()
-        found = []
-        turns = cycle([((start + k) % n, self.known[(start + k) % n]) for k in range(n)])
-        for word, (key, known) in zip(words, turns):
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array(
-                    segment(word, self.pieces, self.dropout, self.seed * KEYS + key), dtype=np.int32
-                ).tobytes()
-                known[word] = ids
-            found.append(ids)
-        return b"".join(found)
+        self.known: dict[str, tuple[bytes, int]] = {}
+        self.varied: dict[tuple, tuple[bytes, int]] = {}
+
+    def _remember(self, known: dict, name: str | tuple, word: str, dropped: tuple[int, ...]) -> tuple[bytes, int]:
+        if len(known) >= CACHED_WORDS:
+            known.clear()
+        ids, candidates = _merged(word, self.pieces, iter(dropped))
+        known[name] = found = np.array(ids, dtype=np.int32).tobytes(), candidates
+        return found
+
+    def _words(self, words: list[str], start: int, places: Iterator[int], draws: Iterator[int]) -> bytes:
+        """Piece ids of the words; each takes the next draws of its text, a long one has a key of its own."""
+        known, varied, out = self.known, self.varied, []
+        for word, place in zip(words, places):
+            if len(word) > LONG_WORD:
+                key = xxhash.xxh64_intdigest(str(place), start)
+                out.append(np.array(segment(word, self.pieces, self.dropout, key), dtype=np.int32).tobytes())
+                continue
+            found = known.get(word) or self._remember(known, word, word, ())
+            at, dropped = next(draws), ()
+            while at < found[1]:
+                dropped += (at,)
+                name = (word, dropped)
+                found = varied.get(name) or self._remember(varied, name, word, dropped)
+                at += 1 + next(draws)
+            out.append(found[0])
+        return b"".join(out)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a text; none for a null or empty one."""
@@ -183,7 +226,9 @@ class Encoder:
         mark = np.array([self.pieces.byte_ids[b] for b in _SPACE.encode()], dtype=np.int32).tobytes()
         parts = text.split(_SPACE)
         parts[0] = " " + parts[0]
-        ids = mark.join(self._words(self.split(p.replace(" ", _SPACE)), start) for p in parts)
+        draws = _draws(start, self.dropout, len(text) // 4 + 16) if self.dropout else repeat(LONG_WORD)
+        places = count()
+        ids = mark.join(self._words(self.split(p.replace(" ", _SPACE)), start, places, draws) for p in parts)
         return np.frombuffer(ids, dtype=np.int32)
 
 

@@ -135,6 +135,17 @@ def test_pieces_decode_to_the_text_and_vary(pieces):
     assert subword_codec.segment(word, pieces, 0.2, 5) == subword_codec._segment_long(word, pieces, 0.2, 5)
 
 
+def test_every_occurrence_draws_its_own_dropout(pieces):
+    n, word = 4000, " window"
+    table = subword_codec.decoder(pieces)
+    found = [table[i] for i in subword_codec.Encoder(pieces).encode((word * n)[1:]).tolist()]
+    ways = Counter("".join("|" + p.decode() for p in found).split("| ")[1:])
+    whole, candidates = subword_codec._merged("▁window", pieces, iter(()))
+    plain = "|".join(table[i].decode() for i in whole)[1:]
+    assert sum(ways.values()) == n and len(ways) > 2
+    assert ways[plain] / n > 0.9**candidates - 0.04
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.example.com/fr/1": ("a.example.com", "/fr/1", "com/", "allow"),
