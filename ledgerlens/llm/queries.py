@@ -87,11 +87,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subword ids of every document, segmented with seeded merge dropout."""
+    """Subword ids of every document, segmented with seeded merge dropout.
+
+    ``restored`` tells whether they decode to the document's text; a null text
+    counts as an empty one.
+    """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    ids = subword_codec.encoded("text", subword_codec.share_pieces(spark))
-    return docs.select("doc_id", ids.alias("pieces")).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces"
+    shared = subword_codec.share_pieces(spark)
+    encoded = docs.select("doc_id", "text", subword_codec.encoded("text", shared).alias("pieces"))
+    again = subword_codec.decoded("pieces", shared)
+    return encoded.select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        "pieces",
+        (again == F.coalesce("text", F.lit(""))).alias("restored"),
     )
 
 

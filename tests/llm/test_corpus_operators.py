@@ -146,6 +146,11 @@ def test_every_occurrence_draws_its_own_dropout(pieces):
     assert ways[plain] / n > 0.9**candidates - 0.04
 
 
+def test_encoded_documents_are_restored(spark):
+    rows = queries.document_pieces(spark, f"{data_root()}/sf0.001")
+    assert rows.count() and rows.where("restored is distinct from true").count() == 0
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.example.com/fr/1": ("a.example.com", "/fr/1", "com/", "allow"),
