@@ -35,6 +35,7 @@ UNKNOWN = "unknown"
 
 LOADED, ERROR, UNKNOWN_FORMAT = "loaded", "error", "unknown_format"
 BAD_DATE, BAD_AMOUNT, EXTRA_VALUE = "bad_date", "bad_amount", "extra_value"
+TOO_LONG = "record_too_long"
 
 
 def detect_format(header: Column) -> Column:
@@ -140,7 +141,8 @@ def normalize_records(rows: DataFrame) -> DataFrame:
         txn_date.alias("txn_date"),
         null_if_missing(_field("pos_payee")).alias("payee"),
         amount.alias("amount"),
-        F.when(bad_date, F.lit(BAD_DATE))
+        F.when(F.col("fields").isNull(), F.lit(TOO_LONG))
+        .when(bad_date, F.lit(BAD_DATE))
         .when(bad_amount, F.lit(BAD_AMOUNT))
         .when(n > w, F.when(extra_bad, F.lit(EXTRA_VALUE)))
         .alias("bad_reason"),

@@ -18,7 +18,8 @@ two levels:
    already have, and every line learns its record number.
 
 Only lines of records that span several lines are grouped again, by record,
-and those groups hold one record each.
+and those groups hold one record each. A record too long for one value, as after a quote
+that never closes, is not gathered: its text is null and the audit reports its file.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from ledgerlens.functions.text import csv_fields, keeps_quote_open, opens_quote,
 from ledgerlens.session import materialize
 
 CHUNK_LINES = 1 << 16
+RECORD_BYTES = 1 << 26
 BOM = "\ufeff"
 
 
@@ -243,7 +245,13 @@ def scan_records(
     single = placed.where("whole").select("file_id", "chunk", "record_no", F.col("text").alias("record"))
     # Lines of records that continue; a quote that never closes ends with the file.
     pieces = placed.where("not whole")
-    multi = pieces.groupBy("file_id", "record_no").agg(
+    sizes = pieces.groupBy("file_id", "record_no").agg(
+        F.min("chunk").alias("chunk"), F.sum(F.octet_length("text") + 1).alias("n_bytes")
+    )
+    # At most one row for every RECORD_BYTES of input.
+    too_long = materialize(sizes.where(F.col("n_bytes") > RECORD_BYTES).drop("n_bytes"))
+    fitting = pieces.join(F.broadcast(too_long.drop("chunk")), ["file_id", "record_no"], "left_anti")
+    multi = fitting.groupBy("file_id", "record_no").agg(
         F.min("chunk").alias("chunk"),
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
     ).select(
@@ -252,7 +260,8 @@ def scan_records(
         "record_no",
         F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("record"),
     )
-    records = single.unionByName(multi).where(F.col("record_no") >= 0)
+    unread = too_long.select("file_id", "chunk", "record_no", F.lit(None).cast("string").alias("record"))
+    records = single.unionByName(multi).unionByName(unread).where(F.col("record_no") >= 0)
 
     read = cand.join(chunks.select("file_id").distinct(), "file_id").select(
         "folder", "file_name", "file_id", "uploaded_at"
