@@ -47,6 +47,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+SMALL_TABLE_BYTES = 1 << 25
+
+
+def joined_by_size(large: DataFrame, small: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join a table of texts with one that :func:`saved` returned.
+
+    If the files of ``small`` hold at most 32 MB, every executor gets it and the texts
+    stay where they are; otherwise both sides are shuffled.
+    """
+    context = small.sparkSession.sparkContext
+    paths = [context._jvm.org.apache.hadoop.fs.Path(p) for p in small.inputFiles()]
+    size = sum(p.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(p).getLen() for p in paths)
+    return large.join(F.broadcast(small) if size <= SMALL_TABLE_BYTES else small, keys, how)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it in any case."""
     taken = {c.lower() for c in df.columns}

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     decontamination,
     domain_scores,
+    hard_negatives,
     html_text,
     near_duplicates,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     subword_codec,
+    token_alignment,
     toxicity,
     url_filter,
 )
@@ -115,3 +118,54 @@ def conversation_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document reads like the conversations rather than like the documents."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return domain_scores.domain_scores(docs, table(spark, data_dir, "conversations").select("text"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document.
+
+    Tokens that end at the same byte are linked; ``n_best`` and ``count_sum`` weigh a
+    document's links by how often the whole table links the same two ids.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizers = token_alignment.share_tokenizers(spark)
+    tokens = saved(docs.select("doc_id", token_alignment.aligned("text", tokenizers).alias("tokens")), "tokens")
+    counts = token_alignment.share_counts(token_alignment.link_counts(tokens.select("tokens")))
+    groups = F.size("tokens.first_sizes").cast("long")
+    return tokens.select(
+        "doc_id",
+        F.size("tokens.first").cast("long").alias("n_a"),
+        F.size("tokens.second").cast("long").alias("n_b"),
+        groups.alias("n_groups"),
+        groups.alias("n_links"),
+        token_alignment.digest("tokens", counts).alias("digest"),
+    ).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "digest.*")
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, by the inner product of whole-number components.
+
+    A seventh of the rows counts under the next label, which gives every label hard cases.
+    """
+    vectors = table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+
+    def scaled(x: Column) -> Column:
+        x = x.cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x))
+
+    rows = vectors.select("vec_id", label.alias("label"), F.transform("embedding", scaled).alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 50 == 0, row_id="vec_id")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur elsewhere, too."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found, name = repeated_passages.without_repeats(docs)
+    spans = F.col(f"{name}.spans")
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(f"{name}.kept", 256).alias("kept_sha256"),
+    )
