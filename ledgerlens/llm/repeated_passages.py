@@ -13,8 +13,8 @@ of the whole corpus:
    intervals gives the common prefixes of neighbouring suffixes by increasing length and
    stops at ``LENGTH``: suffixes still undivided then start equal windows.
 
-A key with more pieces than fit a block is also compared across blocks, by the hashes of
-the distinct windows that each block found.
+A key with more than ``BLOCK_PIECES`` different pieces takes several blocks. Its windows
+are also compared across blocks, by the hashes of the distinct windows of each.
 
 Null texts count as empty. Rows that repeat a text count as its copies.
 """
@@ -35,6 +35,7 @@ LENGTH = 200
 KEY_BYTES = 64
 SCAN_BYTES = 1 << 17
 BLOCK_BYTES = 1 << 19
+BLOCK_PIECES = 1 << 12
 
 _TEXT = ["text_a", "text_b"]
 _PIECES = "text_a long, text_b long, start long, n int, key long, piece long"
@@ -42,6 +43,7 @@ _WINDOWS = "key long, piece long, start int, n int, window binary, alone boolean
 _WINDOWS_SCHEMA = pa.schema(
     [("key", pa.int64()), ("piece", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("window", pa.binary()), ("alone", pa.bool_())]
 )
+_CUTS = pa.schema([("key", pa.int64()), ("piece", pa.int64()), ("text", pa.binary()), ("open", pa.bool_())])
 _SIGNS = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(2 * SCAN_BYTES - 1)
@@ -163,28 +165,28 @@ def _runs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[heads], np.diff(np.append(heads, len(at)))
 
 
-def _compare(block: list[tuple[int, int, bytes]], length: int) -> Iterator[pa.RecordBatch]:
+def _compare(block: list[tuple[int, int, bytes, bool]], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated windows of a block of pieces sorted by key.
 
-    Keys at either end of the block may go on in another: for these every distinct
-    window is returned with its hash, too.
+    For keys that take several blocks every distinct window is returned with its hash, too.
     """
-    keys = np.array([k for k, _, _ in block])
+    keys, open_key = (np.array([row[c] for row in block]) for c in (0, 3))
     several = np.zeros(len(keys), dtype=bool)
     several[1:] = keys[1:] == keys[:-1]
     several[:-1] |= several[1:]
-    open_key = (keys == keys[0]) | (keys == keys[-1])
     compared = np.flatnonzero(several | open_key)
+    if not len(compared):
+        return
     pieces = [block[i][2] for i in compared]
     first, n = equal_windows(pieces, length)
     origin = np.cumsum([0] + [len(p) + 1 for p in pieces])
     rows: list[tuple] = []
     starts, runs = _runs(np.flatnonzero((first >= 0) & (n > 1)))
     for s, k, i in zip(starts.tolist(), runs.tolist(), (np.searchsorted(origin, starts, "right") - 1).tolist()):
-        key, piece, _ = block[compared[i]]
+        key, piece = block[compared[i]][:2]
         rows.append((key, piece, s - int(origin[i]), k, None, None))
     for i in np.flatnonzero(open_key[compared]).tolist():
-        key, piece, text = block[compared[i]]
+        key, piece, text, _ = block[compared[i]]
         own = np.arange(origin[i], origin[i + 1])
         for s in (own[first[own] == own] - origin[i]).tolist():
             window = xxhash.xxh3_128_digest(text[s : s + length])
@@ -194,7 +196,9 @@ def _compare(block: list[tuple[int, int, bytes]], length: int) -> Iterator[pa.Re
     ) if rows else pa.RecordBatch.from_pylist([], schema=_WINDOWS_SCHEMA)
 
 
-def repeated_windows(texts: DataFrame, length: int = LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def repeated_windows(
+    texts: DataFrame, length: int = LENGTH, block_bytes: int = BLOCK_BYTES, block_pieces: int = BLOCK_PIECES
+) -> DataFrame:
     """Runs of windows that also start elsewhere: ``start`` and ``n`` for each text.
 
     ``texts`` has ``text`` as binary and the hashes ``text_a`` and ``text_b`` that name it.
@@ -221,20 +225,21 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, block_bytes: int =
             for a, b, text, wanted in zip(*(batch.column(c).to_pylist() for c in (*_TEXT, "text", "wanted"))):
                 if (a, b) not in seen:
                     seen.add((a, b))
-                    rows += [(w["key"], w["piece"], text[w["start"] : w["start"] + w["n"] + length - 1]) for w in wanted]
-            columns = zip(*rows) if rows else ([], [], [])
-            types = (pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "piece", "text"])
+                    for w in wanted:
+                        cut = text[w["start"] : w["start"] + w["n"] + length - 1]
+                        rows.append((w["key"], w["piece"], cut, w["open"]))
+            columns = zip(*rows) if rows else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _CUTS)], schema=_CUTS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: list[tuple[int, int, bytes]] = []
+        block: list[tuple[int, int, bytes, bool]] = []
         size, last = 0, None
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if row[:2] == last:
                     continue
                 last = row[:2]
-                if size + len(row[2]) > block_bytes and block:
+                if size > block_bytes and (row[3] or row[0] != block[-1][0]):
                     yield from _compare(block, length)
                     block, size = [], 0
                 block.append(row)
@@ -250,11 +255,14 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, block_bytes: int =
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(*_TEXT, "start", "n")).alias("one")
     )
     distinct = saved(distinct.select("key", "piece", "copies", "one.*"), "distinct-pieces")
-    wanted = distinct.groupBy(*_TEXT).agg(F.collect_list(F.struct("key", "piece", "start", "n")).alias("wanted"))
+    large = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > block_pieces)
+    marked = distinct.join(large, "key", "left").withColumn("open", F.col("pieces").isNotNull())
+    wanted = marked.groupBy(*_TEXT).agg(F.collect_list(F.struct("key", "piece", "start", "n", "open")).alias("wanted"))
     cuts = joined_by_size(texts, saved(wanted, "wanted-pieces"), _TEXT, "inner").mapInArrow(
-        cut, "key long, piece long, text binary"
+        cut, "key long, piece long, text binary, open boolean"
     )
-    ordered = cuts.repartitionByRange("key", "piece").sortWithinPartitions("key", "piece")
+    part = F.when(F.col("open"), F.col("piece"))
+    ordered = cuts.repartitionByRange("key", part).sortWithinPartitions("key", "piece")
     windows = saved(ordered.mapInArrow(compare, _WINDOWS), "windows")
 
     hashed = windows.where("window is not null")
@@ -262,8 +270,9 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, block_bytes: int =
     across = hashed.where("alone").join(again, "window", "left_semi")
     within = windows.where("window is null")
     copied = distinct.where("copies > 1").select("key", "piece", F.lit(0).alias("at"), F.col("n").alias("windows"))
-    marks = within.unionByName(across).select("key", "piece", F.col("start").alias("at"), F.col("n").alias("windows"))
-    found = shared.select(*_TEXT, "start", "key", "piece").join(marks.unionByName(copied), ["key", "piece"])
+    marks = within.unionByName(across).join(copied, ["key", "piece"], "left_anti").select("key", "piece", F.col("start").alias("at"), F.col("n").alias("windows"))
+    # Copies of a text share one result.
+    found = shared.select(*_TEXT, "start", "key", "piece").distinct().join(marks.unionByName(copied), ["key", "piece"])
     return found.select(*_TEXT, (F.col("start") + F.col("at")).alias("start"), F.col("windows").alias("n"))
 
 
@@ -279,15 +288,16 @@ def spans_of(runs: list[dict], length: int) -> list[tuple[int, int]]:
     return spans
 
 
-def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, str]:
+def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, **blocks: int) -> tuple[DataFrame, str]:
     """``docs`` with a new column: ``kept``, the bytes that stay, and ``spans``, the start and
     end of each run of bytes that goes. Returns the column's name, too.
 
-    ``kept`` is binary, since a run can start or end inside a character.
+    ``kept`` is binary, since a run can start or end inside a character. ``blocks`` are
+    the limits of :func:`repeated_windows`.
     """
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     names = [F.xxhash64(content).alias("text_a"), F.xxhash64(F.lit(1), content).alias("text_b")]
-    found = repeated_windows(docs.select(*names, content.alias("text")), length, block_bytes)
+    found = repeated_windows(docs.select(*names, content.alias("text")), length, **blocks)
     runs = found.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     @F.arrow_udf("kept binary, spans array<struct<start: long, end: long>>")
