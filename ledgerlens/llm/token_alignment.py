@@ -228,20 +228,19 @@ def share_counts(counts: DataFrame) -> Broadcast:
     return counts.sparkSession.sparkContext.broadcast(shared)
 
 
-def _written(tokens: dict) -> str:
-    """Groups as text: the ids of a group by side, as in ``1,2|7;3|8,9``."""
-    signs = []
-    for side, last in (("first", "|"), ("second", ";")):
-        after = np.full(len(tokens[side]), ",")
-        after[np.cumsum(tokens[f"{side}_sizes"], dtype=np.int64) - 1] = last
-        signs.append([f"{i}{s}" for i, s in zip(tokens[side].tolist(), after.tolist())])
-    first, second = signs
-    text, a, b = [], 0, 0
-    for m, n in zip(tokens["first_sizes"].tolist(), tokens["second_sizes"].tolist()):
-        text += first[a : a + m]
-        text += second[b : b + n]
-        a, b = a + m, b + n
-    return "".join(text)[:-1]
+def _written(sides: dict[str, np.ndarray]) -> np.ndarray:
+    """All tokens in the order of their groups, as text that joins to ``1,2|7;3|8,9;``."""
+    first_sizes, second_sizes = sides["first_sizes"], sides["second_sizes"]
+    firsts, seconds = np.cumsum(first_sizes), np.cumsum(second_sizes)
+    names = np.array([f"{i}," for i in range(max(sides["first"].max(initial=0), sides["second"].max(initial=0)) + 1)], dtype=object)
+    text = np.empty(len(sides["first"]) + len(sides["second"]), dtype=object)
+    at = np.arange(len(sides["first"])) + np.repeat(seconds - second_sizes, first_sizes)
+    text[at] = names[sides["first"]]
+    at_second = np.arange(len(sides["second"])) + np.repeat(firsts, second_sizes)
+    text[at_second] = names[sides["second"]]
+    for places, ids, sign in ((at[firsts - 1], sides["first"][firsts - 1], "|"), (at_second[seconds - 1], sides["second"][seconds - 1], ";")):
+        text[places] = np.array([n[:-1] + sign for n in names.tolist()], dtype=object)[ids]
+    return text
 
 
 def digest(tokens: str | Column, counts: Broadcast) -> Column:
@@ -260,10 +259,10 @@ def digest(tokens: str | Column, counts: Broadcast) -> Column:
         sides = {k: _numbers(rows, k) for k in ("first", "second", "first_sizes", "second_sizes")}
         groups = sides["first_sizes"][1]
         totals = [np.concatenate(([0], np.cumsum(v[at])))[groups] for v in (known.best, known.n)]
-        shas = []
-        for i in range(len(rows)):
-            own = {k: values[offsets[i] : offsets[i + 1]] for k, (values, offsets) in sides.items()}
-            shas.append(hashlib.sha256(_written(own).encode()).hexdigest() if len(own["first"]) else "")
+        text = _written({k: values for k, (values, _) in sides.items()})
+        ends = (sides["first"][1] + sides["second"][1]).tolist()
+        written = ("".join(text[a:b].tolist())[:-1].encode() for a, b in zip(ends, ends[1:]))
+        shas = [hashlib.sha256(w).hexdigest() if w else "" for w in written]
         columns = [*(pa.array(np.diff(t), pa.int64()) for t in totals), pa.array(shas, pa.string())]
         return pa.StructArray.from_arrays(columns, ["n_best", "count_sum", "groups_sha256"])
 
