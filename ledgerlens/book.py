@@ -167,6 +167,14 @@ class StatementBook:
             name="seq",
         ).select("folder", "seq", "txn_date", "payee", "amount")
 
+    @cached_property
+    def ledger_files(self) -> DataFrame:
+        """The ledger with the names of all ``files`` that hold each row."""
+        keys = ["folder", "txn_date", "payee", "amount"]
+        held = self.union_statements.groupBy(*keys).agg(F.sort_array(F.collect_set("file_name")).alias("files"))
+        same = [self.ledger[k].eqNullSafe(held[k]) for k in keys]
+        return materialize(self.ledger.join(held, same).select(*(self.ledger[c] for c in self.ledger.columns), "files"))
+
     @cached_property
     def ledger_expenses(self) -> DataFrame:
         """Dated ledger expenses with merchant and calendar month."""

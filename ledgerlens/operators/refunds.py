@@ -11,6 +11,11 @@ from ledgerlens.functions.values import MONEY
 
 
 def refunded_purchases(book: StatementBook) -> DataFrame:
+    """:func:`refunds_among` all rows of the ledger."""
+    return refunds_among(book.ledger)
+
+
+def refunds_among(ledger: DataFrame) -> DataFrame:
     """Each refund with the latest earlier purchase of its merchant and amount.
 
     Purchases and refunds pair up like brackets. The number of purchases so far
@@ -19,7 +24,7 @@ def refunded_purchases(book: StatementBook) -> DataFrame:
     and amounts with a refund are looked at, and a group holds one folder's
     charges of one amount at one merchant.
     """
-    rows = book.ledger.where("txn_date is not null and payee is not null and amount != 0").select(
+    rows = ledger.where("txn_date is not null and payee is not null and amount != 0").select(
         "folder",
         "seq",
         "txn_date",

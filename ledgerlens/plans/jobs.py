@@ -23,12 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.book import StatementBook
-from ledgerlens.functions.values import label_month_no, month_name
-from ledgerlens.operators import quality, rankings, reports
+from ledgerlens.functions.merchants import merchant_of
+from ledgerlens.functions.values import MONEY_SUM, label_month_no, month_name
+from ledgerlens.operators import layouts, quality, rankings, reports
+from ledgerlens.operators.double_charges import MerchantJudge, near_duplicate_transactions
 from ledgerlens.operators.enriched import enriched_ledger
 from ledgerlens.operators.models import CategoryModel, MerchantModel
+from ledgerlens.operators.refunds import refunds_among
+from ledgerlens.operators.transfers import own_account_transfers
+from ledgerlens.session import materialize
 from ledgerlens.sinks import reports as sinks
+from ledgerlens.sources.statements import RECORD_BYTES
 
+DUPLICATE, TRANSFER, REFUNDED = "duplicate", "transfer", "refunded"
 TREND_YEAR = 2025
 CHART_TOP_N = 15
 SUMMARY_TOP_N = 10
@@ -75,10 +82,15 @@ def ranking_trend_flow(book: StatementBook, out_dir: str, year: int = TREND_YEAR
     return shares
 
 
-def quarantine_flow(book: StatementBook, out_dir: str) -> str:
-    """Store the files that no report reads; returns the table's folder."""
+def quarantine_flow(book: StatementBook, out_dir: str, value_bytes: int = RECORD_BYTES) -> str:
+    """Store the files that no report reads; returns the table's folder.
+
+    Files too large for one value lie in ``quarantine_parts`` instead, in ordered parts.
+    """
     path = os.path.join(out_dir, "quarantine")
-    sinks.write_table(quality.rejected_file_quarantine(book), path)
+    whole, parts = quality.rejected_file_quarantine(book, value_bytes)
+    sinks.write_table(whole, path)
+    sinks.write_table(parts, os.path.join(out_dir, "quarantine_parts"))
     return path
 
 
@@ -93,6 +105,56 @@ def enriched_ledger_flow(
     return path
 
 
+def not_spent(ledger: DataFrame, judge: MerchantJudge) -> DataFrame:
+    """Ledger rows that are no spending of their own, with the reason and the partner row.
+
+    ``ledger`` holds ledger rows with their ``files``. Charges exported twice go first,
+    then transfers between own accounts among the rest, then refunds with their purchases.
+    """
+    found = []
+    for reason, pairs in (
+        (DUPLICATE, lambda rows: near_duplicate_transactions(rows, judge).where("same_merchant").groupBy(
+            "folder", F.col("seq_b").alias("seq")).agg(F.min("seq_a").alias("partner_seq"))),
+        (TRANSFER, lambda rows: _both_rows(own_account_transfers(rows), "out_seq", "in_seq")),
+        (REFUNDED, lambda rows: _both_rows(refunds_among(rows), "purchase_seq", "refund_seq")),
+    ):
+        dropped = materialize(pairs(ledger).withColumn("reason", F.lit(reason)))
+        ledger = ledger.join(dropped, ["folder", "seq"], "left_anti")
+        found.append(dropped)
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def _both_rows(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    rows = F.explode(F.array(F.struct(F.col(one), F.col(other)), F.struct(F.col(other).alias(one), F.col(one).alias(other))))
+    return pairs.select("folder", rows.alias("row")).select(
+        "folder", F.col(f"row.{one}").alias("seq"), F.col(f"row.{other}").alias("partner_seq")
+    )
+
+
+def true_spending_flow(book: StatementBook, judge: MerchantJudge, out_dir: str) -> DataFrame:
+    """Store the ledger without rows that are no spending, and those rows apart.
+
+    Returns each folder's spending by merchant and year, with the parts that were dropped.
+    """
+    ledger = book.ledger_files
+    reasons = not_spent(ledger, judge)
+    merged = materialize(ledger.join(reasons, ["folder", "seq"], "left").drop("files"))
+    sinks.write_table(merged.where("reason is null").drop("reason", "partner_seq"), os.path.join(out_dir, "ledger"))
+    sinks.write_table(merged.where("reason is not null"), os.path.join(out_dir, "dropped"))
+
+    def spent(kept: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(kept, -F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
+
+    expenses = merged.where("amount < 0 and txn_date is not null")
+    return expenses.groupBy("folder", merchant_of(F.col("payee")).alias("merchant"), F.year("txn_date").alias("year")).agg(
+        spent(F.lit(True)).alias("gross_spent"),
+        spent(F.col("reason") == DUPLICATE).alias("duplicate_spent"),
+        spent(F.col("reason") == TRANSFER).alias("transfer_spent"),
+        spent(F.col("reason") == REFUNDED).alias("refunded_spent"),
+        spent(F.col("reason").isNull()).alias("spent"),
+    )
+
+
 def bulk_export_split_flow(book: StatementBook, out_dir: str) -> str:
     """Cut loaded files that no month names into one CSV output per month.
 
@@ -107,7 +169,9 @@ def bulk_export_split_flow(book: StatementBook, out_dir: str) -> str:
     return path
 
 
-def full_report_run(book: StatementBook, out_dir: str, year: int = TREND_YEAR) -> DataFrame:
+def full_report_run(
+    book: StatementBook, out_dir: str, year: int = TREND_YEAR, value_bytes: int = RECORD_BYTES
+) -> DataFrame:
     """Every report of every folder; returns the load audit the reports
     derive from. Folders without a loaded file produce no report rows, so
     nothing is written for them."""
@@ -115,7 +179,17 @@ def full_report_run(book: StatementBook, out_dir: str, year: int = TREND_YEAR) -
     statement_reports_flow(book, out_dir)
     pivot_report_flow(book, out_dir)
     ranking_trend_flow(book, out_dir, year)
-    quarantine_flow(book, out_dir)
+    quarantine_flow(book, out_dir, value_bytes)
     return book.audit.select(
         "folder", "file_name", "file_id", "statement", "format", "status", "n_rows"
     )
+
+
+def folder_report_run(book: StatementBook, out_dir: str, year: int = TREND_YEAR) -> DataFrame:
+    """:func:`full_report_run` over files on disk; returns the audit with what each file spent."""
+    found = full_report_run(book, out_dir, year)
+    spent = book.transactions.where(F.col("amount") < 0).groupBy("file_id").agg((-F.sum("amount")).alias("spent"))
+    total = F.when(F.col("status") == layouts.LOADED, F.coalesce("spent", F.lit(0)).cast(MONEY_SUM))
+    return found.join(spent, "file_id", "left").select(
+        "folder", "file_name", "statement", "format", "status", "n_rows", total.alias("spent")
+    )

@@ -15,6 +15,7 @@ from ledgerlens.book import StatementBook
 from ledgerlens.functions.values import MONEY, MONEY_SUM
 from ledgerlens.operators import (
     calendar,
+    double_charges,
     enriched,
     estimates,
     history,
@@ -24,10 +25,12 @@ from ledgerlens.operators import (
     rankings,
     refunds,
     reports,
+    transfers,
 )
 from ledgerlens.plans import jobs
 from ledgerlens.session import output_root
 from ledgerlens.sinks import reports as sinks
+from ledgerlens.sources.folders import read_folders
 from ledgerlens.tables import read_table, read_tables
 
 
@@ -227,6 +230,14 @@ def ranking_trend_job(spark, data_dir):
     return jobs.ranking_trend_flow(book(spark, data_dir), output_root(spark, "ranking_trend_job"))
 
 
+def csv_folder_run(spark, root):
+    """Every report of the CSV files below ``root``, one directory for each statement folder.
+
+    Needs no prepared tables; returns the load audit with what each file spent.
+    """
+    return jobs.folder_report_run(StatementBook(read_folders(spark, root)), output_root(spark, "csv_folder_run"))
+
+
 # Estimates and outliers
 approx_distinct_merchants = _q(estimates.approx_distinct_merchants)
 approx_amount_quantiles = _q(estimates.approx_amount_quantiles)
@@ -306,6 +317,33 @@ def enriched_ledger_job(spark, data_dir):
 refunded_purchases = _q(refunds.refunded_purchases)
 
 
+def own_account_transfers(spark, data_dir):
+    """Payments that only moved money between accounts of one folder."""
+    return transfers.own_account_transfers(book(spark, data_dir).ledger_files)
+
+
+def _merchant_judge(spark, data_dir):
+    judge = double_charges.learn_same_merchant(read_table(spark, data_dir, "payee_pairs"))
+    figures = [(judge.precision, judge.recall, judge.agreement)]
+    spark.createDataFrame(figures, "`precision` double, recall double, agreement double").write.parquet(
+        output_root(spark, "same_merchant_accuracy")
+    )
+    return judge
+
+
+def near_duplicate_transactions(spark, data_dir):
+    """Charges that two exports list with different payees, and whether these mean one merchant."""
+    judge = _merchant_judge(spark, data_dir)
+    return double_charges.near_duplicate_transactions(book(spark, data_dir).ledger_files, judge)
+
+
+def true_spending_job(spark, data_dir):
+    """Spending by merchant and year without double charges, own transfers and refunded purchases."""
+    return jobs.true_spending_flow(
+        book(spark, data_dir), _merchant_judge(spark, data_dir), output_root(spark, "true_spending")
+    )
+
+
 def reupload_changes(spark, data_dir):
     """Transactions that each re-uploaded file added, removed or repeated."""
     tables = read_tables(spark, data_dir)

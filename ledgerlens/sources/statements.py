@@ -34,6 +34,7 @@ from ledgerlens.session import materialize
 
 CHUNK_LINES = 1 << 16
 RECORD_BYTES = 1 << 26
+PART_LINES = 1 << 12
 BOM = "\ufeff"
 
 
@@ -298,23 +299,34 @@ def attach_per_file(
     return rows.join(spread, ["file_id", "chunk"], how)
 
 
-def file_contents(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """file_id, n_lines, content: a file's text as the scan assembles it.
+def _joined(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines of each group as one ``content``, in order, without a leading byte-order mark."""
+    parts = F.array_sort(F.collect_list(F.struct("line_no", strip_final_cr(F.col("line")).alias("text"))))
+    text = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
+    first = F.col("parts")[0]["line_no"] == F.col("first_no")
+    return (
+        lines.groupBy(*keys, "first_no").agg(parts.alias("parts"))
+        .select(*keys, "first_no", "parts", text.alias("text"))
+        .select(*keys, F.when(first & F.col("text").startswith(BOM), F.expr("substring(text, 2)")).otherwise(F.col("text")).alias("content"))
+    )
+
 
-    Meant for small sets of files (rejected ones); one file becomes one value.
+def file_contents(files: DataFrame, lines: DataFrame, value_bytes: int = RECORD_BYTES) -> tuple[DataFrame, DataFrame]:
+    """The text of some files as the scan assembles it, and the parts of those too large for that.
+
+    The first table has file_id, n_lines and content for every file. A file of more than
+    ``value_bytes`` has a null content; the second table holds it in parts of up to
+    ``PART_LINES`` line numbers, to be joined by newlines in the order of ``part_no``.
     """
-    uniq = lines.join(files.select("file_id"), "file_id", "left_semi").dropDuplicates(
-        ["file_id", "line_no"]
-    )
-    grouped = uniq.groupBy("file_id").agg(
+    own = lines.join(files.select("file_id"), "file_id", "left_semi")
+    own = materialize(own.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"]))
+    sizes = materialize(own.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.array_sort(
-            F.collect_list(F.struct("line_no", strip_final_cr(F.col("line")).alias("t")))
-        ).alias("_l"),
-    )
-    joined = F.array_join(F.transform("_l", lambda p: p["t"]), "\n")
-    content = F.when(F.col("_c").startswith(BOM), F.expr("substring(_c, 2)")).otherwise(F.col("_c"))
-    return (
-        grouped.select("file_id", "n_lines", joined.alias("_c"))
-        .select("file_id", "n_lines", content.alias("content"))
-    )
+        F.min("line_no").alias("first_no"),
+        (F.sum(F.octet_length("line") + 1) > value_bytes).alias("large"),
+    ))
+    small = own.join(sizes.where("not large").select("file_id", "first_no"), "file_id")
+    large = own.join(sizes.where("large").select("file_id", "first_no"), "file_id")
+    parts = large.withColumn("part_no", F.floor(F.col("line_no") / PART_LINES))
+    whole = sizes.select("file_id", "n_lines").join(_joined(small, ["file_id"]), "file_id", "left")
+    return whole, _joined(parts, ["file_id", "part_no"])
