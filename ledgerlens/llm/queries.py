@@ -128,17 +128,18 @@ def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     tokenizers = token_alignment.share_tokenizers(spark)
-    tokens = saved(docs.select("doc_id", token_alignment.aligned("text", tokenizers).alias("tokens")), "tokens")
-    counts = token_alignment.share_counts(token_alignment.link_counts(tokens.select("tokens")))
-    groups = F.size("tokens.first_sizes").cast("long")
-    return tokens.select(
+    summary = token_alignment.summary(token_alignment.aligned("text", tokenizers))
+    found = saved(docs.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*"), "token-links")
+    counts = token_alignment.share_counts(token_alignment.link_counts(found.select("links")))
+    return found.withColumn("weights", token_alignment.link_weights("links", counts)).select(
         "doc_id",
-        F.size("tokens.first").cast("long").alias("n_a"),
-        F.size("tokens.second").cast("long").alias("n_b"),
-        groups.alias("n_groups"),
-        groups.alias("n_links"),
-        token_alignment.digest("tokens", counts).alias("digest"),
-    ).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "digest.*")
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        F.col("n_groups").alias("n_links"),
+        "weights.*",
+        "groups_sha256",
+    )
 
 
 def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -35,7 +36,6 @@ PIECE_FILE = "piece_bpe_32k.model"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 ALIGNED = "struct<first: array<int>, second: array<int>, first_sizes: array<int>, second_sizes: array<int>>"
-_LINKS = pa.schema([("first_id", pa.int32()), ("second_id", pa.int32()), ("n", pa.int64())])
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -131,11 +131,11 @@ def common_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return shared, found[shared]
 
 
-def align(text: str | None, tokenizers: Tokenizers) -> tuple[list[int], list[int], np.ndarray, np.ndarray]:
+def align(text: str | None, tokenizers: Tokenizers) -> tuple[np.ndarray, ...]:
     """Token ids of either side, and how many of each the groups hold, in order."""
-    none: np.ndarray = np.zeros(0, dtype=np.int64)
+    none = (np.zeros(0, dtype=np.int32),) * 4
     if not text:
-        return [], [], none, none
+        return none
     whole = b" " + text.encode("utf-8", "replace")
     sides = []
     for ids, table in (
@@ -144,16 +144,16 @@ def align(text: str | None, tokenizers: Tokenizers) -> tuple[list[int], list[int
     ):
         tokens = [table[i] for i in ids]
         if b"".join(tokens) != whole:
-            return [], [], none, none
-        sides.append((ids, np.cumsum(np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)))))
+            return none
+        sides.append((np.array(ids, dtype=np.int32), np.cumsum(np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)))))
     (first, first_ends), (second, second_ends) = sides
     ranks = common_ends(first_ends, second_ends)
-    return first, second, *(np.diff(r, prepend=-1) for r in ranks)
+    return first, second, *(np.diff(r, prepend=-1).astype(np.int32) for r in ranks)
 
 
-def _lists(parts: list) -> pa.ListArray:
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
-    values = np.concatenate([np.asarray(p, dtype=np.int32) for p in parts]) if parts else np.zeros(0, dtype=np.int32)
+    values = np.concatenate([np.zeros(0, dtype=np.int32), *parts])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
 
@@ -180,16 +180,55 @@ def _numbers(tokens: pa.StructArray, name: str) -> tuple[np.ndarray, np.ndarray]
     return lists.values.to_numpy()[offsets[0] : offsets[-1]].astype(np.int64), offsets - offsets[0]
 
 
-def _links(tokens: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the tokens that end each group of all texts, first and second side."""
-    first, second = (
-        _numbers(tokens, side)[0][np.cumsum(_numbers(tokens, f"{side}_sizes")[0]) - 1] for side in ("first", "second")
-    )
-    return first, second
+def _written(sides: dict[str, np.ndarray]) -> np.ndarray:
+    """All tokens in the order of their groups, as text that joins to ``1,2|7;3|8,9;``."""
+    first_sizes, second_sizes = sides["first_sizes"], sides["second_sizes"]
+    firsts, seconds = np.cumsum(first_sizes), np.cumsum(second_sizes)
+    names = np.array([f"{i}," for i in range(max(sides["first"].max(initial=0), sides["second"].max(initial=0)) + 1)], dtype=object)
+    text = np.empty(len(sides["first"]) + len(sides["second"]), dtype=object)
+    at = np.arange(len(sides["first"])) + np.repeat(seconds - second_sizes, first_sizes)
+    text[at] = names[sides["first"]]
+    at_second = np.arange(len(sides["second"])) + np.repeat(firsts, second_sizes)
+    text[at_second] = names[sides["second"]]
+    for places, ids, sign in ((at[firsts - 1], sides["first"][firsts - 1], "|"), (at_second[seconds - 1], sides["second"][seconds - 1], ";")):
+        text[places] = np.array([n[:-1] + sign for n in names.tolist()], dtype=object)[ids]
+    return text
+
+
+def summary(tokens: str | Column) -> Column:
+    """Column with the numbers of tokens and groups of :func:`aligned`, a digest of the groups,
+    empty without tokens, and their ``links``.
+
+    A link is the pair of ids that end a group, in eight bytes. Links stand in a binary
+    value, which takes a fraction of the memory of lists when the table is read again.
+    """
+
+    @F.arrow_udf("n_first long, n_second long, n_groups long, groups_sha256 string, links binary")
+    def summed(rows: pa.Array) -> pa.Array:
+        sides = {k: _numbers(rows, k) for k in ("first", "second", "first_sizes", "second_sizes")}
+        values = {k: v for k, (v, _) in sides.items()}
+        text = _written(values)
+        ends = (sides["first"][1] + sides["second"][1]).tolist()
+        written = ("".join(text[a:b].tolist())[:-1].encode() for a, b in zip(ends, ends[1:]))
+        shas = [hashlib.sha256(w).hexdigest() if w else "" for w in written]
+        first, second = (values[side][np.cumsum(values[f"{side}_sizes"]) - 1] for side in ("first", "second"))
+        links = (first << 32 | second).tobytes()
+        groups = (8 * sides["first_sizes"][1]).tolist()
+        columns = [pa.array(np.diff(sides[k][1]), pa.int64()) for k in ("first", "second", "first_sizes")]
+        columns += [pa.array(shas, pa.string()), pa.array([links[a:b] for a, b in zip(groups, groups[1:])], pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["n_first", "n_second", "n_groups", "groups_sha256", "links"])
+
+    return summed(tokens)
+
+
+def _pairs(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All links of a column, and where each row's start and end."""
+    offsets = np.concatenate(([0], np.cumsum(pc.binary_length(links).to_numpy() // 8)))
+    return np.frombuffer(b"".join(links.to_pylist()), dtype=np.int64), offsets
 
 
-def link_counts(tokens: DataFrame) -> DataFrame:
-    """How often tokens of either side end together, by their ids, over all rows of ``tokens``.
+def link_counts(links: DataFrame) -> DataFrame:
+    """How often tokens of either side end together, by their ids, over all rows of ``links``.
 
     Of two such tokens one ends with the other, so the two vocabularies bound the
     number of rows, however many texts there are.
@@ -197,15 +236,12 @@ def link_counts(tokens: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, second = _links(batch.column(0))
-            pairs, n = np.unique(first << 32 | second, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(n, pa.int64())],
-                schema=_LINKS,
-            )
+            pairs, n = np.unique(_pairs(batch.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], names=["pair", "n"])
 
-    found = tokens.mapInArrow(count, "first_id int, second_id int, n long")
-    return found.groupBy("first_id", "second_id").agg(F.sum("n").alias("n"))
+    found = links.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND((1 << 32) - 1)
+    return found.select(first.cast("int").alias("first_id"), second.cast("int").alias("second_id"), "n")
 
 
 @dataclass(frozen=True)
@@ -228,42 +264,19 @@ def share_counts(counts: DataFrame) -> Broadcast:
     return counts.sparkSession.sparkContext.broadcast(shared)
 
 
-def _written(sides: dict[str, np.ndarray]) -> np.ndarray:
-    """All tokens in the order of their groups, as text that joins to ``1,2|7;3|8,9;``."""
-    first_sizes, second_sizes = sides["first_sizes"], sides["second_sizes"]
-    firsts, seconds = np.cumsum(first_sizes), np.cumsum(second_sizes)
-    names = np.array([f"{i}," for i in range(max(sides["first"].max(initial=0), sides["second"].max(initial=0)) + 1)], dtype=object)
-    text = np.empty(len(sides["first"]) + len(sides["second"]), dtype=object)
-    at = np.arange(len(sides["first"])) + np.repeat(seconds - second_sizes, first_sizes)
-    text[at] = names[sides["first"]]
-    at_second = np.arange(len(sides["second"])) + np.repeat(firsts, second_sizes)
-    text[at_second] = names[sides["second"]]
-    for places, ids, sign in ((at[firsts - 1], sides["first"][firsts - 1], "|"), (at_second[seconds - 1], sides["second"][seconds - 1], ";")):
-        text[places] = np.array([n[:-1] + sign for n in names.tolist()], dtype=object)[ids]
-    return text
-
-
-def digest(tokens: str | Column, counts: Broadcast) -> Column:
-    """Column that sums up each row of :func:`aligned`.
+def link_weights(links: str | Column, counts: Broadcast) -> Column:
+    """Column that weighs the links of each row by how common they are in the corpus.
 
-    ``n_best`` counts the links that are their second id's most frequent in the
-    corpus, ``count_sum`` adds up all links' counts, and ``groups_sha256`` is a
-    digest of the groups, empty without tokens.
+    ``n_best`` counts the links that are their second id's most frequent, and
+    ``count_sum`` adds up all links' counts.
     """
 
-    @F.arrow_udf("n_best long, count_sum long, groups_sha256 string")
-    def summed(rows: pa.Array) -> pa.Array:
+    @F.arrow_udf("n_best long, count_sum long")
+    def weighed(rows: pa.Array) -> pa.Array:
         known: LinkCounts = counts.value
-        first, second = _links(rows)
-        at = np.searchsorted(known.pairs, first << 32 | second)
-        sides = {k: _numbers(rows, k) for k in ("first", "second", "first_sizes", "second_sizes")}
-        groups = sides["first_sizes"][1]
-        totals = [np.concatenate(([0], np.cumsum(v[at])))[groups] for v in (known.best, known.n)]
-        text = _written({k: values for k, (values, _) in sides.items()})
-        ends = (sides["first"][1] + sides["second"][1]).tolist()
-        written = ("".join(text[a:b].tolist())[:-1].encode() for a, b in zip(ends, ends[1:]))
-        shas = [hashlib.sha256(w).hexdigest() if w else "" for w in written]
-        columns = [*(pa.array(np.diff(t), pa.int64()) for t in totals), pa.array(shas, pa.string())]
-        return pa.StructArray.from_arrays(columns, ["n_best", "count_sum", "groups_sha256"])
+        pairs, offsets = _pairs(rows)
+        at = np.searchsorted(known.pairs, pairs)
+        totals = [np.concatenate(([0], np.cumsum(v[at])))[offsets] for v in (known.best, known.n)]
+        return pa.StructArray.from_arrays([pa.array(np.diff(t), pa.int64()) for t in totals], ["n_best", "count_sum"])
 
-    return summed(tokens)
+    return weighed(links)
