@@ -26,6 +26,7 @@ from ledgerlens.book import StatementBook
 from ledgerlens.functions.merchants import merchant_of
 from ledgerlens.functions.values import MONEY_SUM, label_month_no, month_name
 from ledgerlens.operators import layouts, quality, rankings, reports
+from ledgerlens.operators.column_roles import LayoutImport
 from ledgerlens.operators.double_charges import MerchantJudge, near_duplicate_transactions
 from ledgerlens.operators.enriched import enriched_ledger
 from ledgerlens.operators.models import CategoryModel, MerchantModel
@@ -33,7 +34,7 @@ from ledgerlens.operators.refunds import refunds_among
 from ledgerlens.operators.transfers import own_account_transfers
 from ledgerlens.session import materialize
 from ledgerlens.sinks import reports as sinks
-from ledgerlens.sources.statements import RECORD_BYTES
+from ledgerlens.sources.statements import RECORD_BYTES, file_contents
 
 DUPLICATE, TRANSFER, REFUNDED = "duplicate", "transfer", "refunded"
 TREND_YEAR = 2025
@@ -155,6 +156,20 @@ def true_spending_flow(book: StatementBook, judge: MerchantJudge, out_dir: str)
     )
 
 
+def layout_import_flow(book: StatementBook, out_dir: str) -> DataFrame:
+    """Store the transactions of files of unknown layout, the doubtful files, and how often
+    files of known layout got the right columns; returns every file's columns."""
+    found = LayoutImport(book)
+    sinks.write_table(found.transactions(), os.path.join(out_dir, "transactions"))
+    doubtful = found.doubtful_files().select("folder", "file_name", "file_id")
+    contents, parts = file_contents(doubtful, book.tables.lines)
+    sinks.write_table(doubtful.join(contents, "file_id", "left"), os.path.join(out_dir, "quarantine"))
+    sinks.write_table(parts, os.path.join(out_dir, "quarantine_parts"))
+    share = book.audit.sparkSession.createDataFrame([(found.share_right(),)], "share_right double")
+    sinks.write_table(share, os.path.join(out_dir, "accuracy"))
+    return found.files().drop("file_id")
+
+
 def bulk_export_split_flow(book: StatementBook, out_dir: str) -> str:
     """Cut loaded files that no month names into one CSV output per month.
 

@@ -25,10 +25,11 @@ from ledgerlens.operators import (
     rankings,
     refunds,
     reports,
+    rule_suggestions,
     transfers,
 )
 from ledgerlens.plans import jobs
-from ledgerlens.session import output_root
+from ledgerlens.session import materialize, output_root
 from ledgerlens.sinks import reports as sinks
 from ledgerlens.sources.folders import read_folders
 from ledgerlens.tables import read_table, read_tables
@@ -356,6 +357,20 @@ def statement_total_history(spark, data_dir):
     return history.statement_total_history(tables.files, tables.lines)
 
 
+def unknown_layout_import(spark, data_dir):
+    """Date, payee and money columns of every file, found from its values; imports unknown layouts."""
+    return jobs.layout_import_flow(book(spark, data_dir).persist(), output_root(spark, "unknown_layout_import"))
+
+
+def suggested_merchant_rules(spark, data_dir):
+    """A list of prefix rules learned from hand-labelled payees; its accuracy is written next to it."""
+    targets = materialize(rule_suggestions.payee_targets(read_table(spark, data_dir, "payee_labels")))
+    rules = materialize(rule_suggestions.suggested_rules(targets.where("not held_out")))
+    accuracy = rule_suggestions.rule_accuracy(rules, targets.where("held_out"))
+    accuracy.write.parquet(output_root(spark, "suggested_rules_accuracy"))
+    return rules
+
+
 def bulk_export_split_job(spark, data_dir):
     """Split files that span months into monthly statement files; returns the outputs' sums."""
     path = jobs.bulk_export_split_flow(book(spark, data_dir), output_root(spark, "bulk_export_split"))
