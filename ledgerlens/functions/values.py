@@ -21,7 +21,7 @@ MONTH_ABBREVIATIONS = (
 _DATE_4 = r"\A(\d{1,2})/(\d{1,2})/((?!0000)\d{4})\z"
 _DATE_2 = r"\A(\d{1,2})/(\d{1,2})/(\d{2})\z"
 _AMOUNT = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
-_MONTH_LABEL = r"^(" + "|".join(MONTH_NAMES) + r")(\d{4})$"
+_MONTH_LABEL = r"\A(" + "|".join(MONTH_NAMES) + r")(\d{4})\z"
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:

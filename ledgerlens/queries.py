@@ -19,6 +19,8 @@ from ledgerlens.operators import (
     enriched,
     estimates,
     history,
+    levels,
+    merchant_forecast,
     models,
     payees,
     quality,
@@ -246,6 +248,15 @@ approx_top_merchants = _q(estimates.approx_top_merchants)
 sampled_spend_estimate = _q(estimates.sampled_spend_estimate)
 unusual_transactions = _q(estimates.unusual_transactions)
 spend_forecast = _q(estimates.spend_forecast)
+spending_level_changes = _q(levels.spending_level_changes)
+
+
+def merchant_spend_forecast(spark, data_dir):
+    """Each folder's forecast by merchant; its error on the last month is written next to it."""
+    b = book(spark, data_dir)
+    found = materialize(merchant_forecast.merchant_spend_forecast(b))
+    merchant_forecast.forecast_errors(found, b).write.parquet(output_root(spark, "merchant_forecast_errors"))
+    return found
 
 
 # Payee grouping
