@@ -44,6 +44,10 @@ class StatementBook:
             self._reports[name] = build()
         return self._reports[name]
 
+    def built(self, name: str) -> DataFrame | None:
+        """The report ``name`` if :meth:`once` has built it already."""
+        return self._reports.get(name)
+
     def persist(self) -> "StatementBook":
         """Compute the audit once and share it (the validated records are
         always computed once, see :attr:`normalized`). Call before using any

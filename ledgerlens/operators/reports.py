@@ -126,9 +126,22 @@ def ranked_merchants(sums: DataFrame) -> DataFrame:
     return ranked.select("folder", "merchant", F.col("rank").cast("int"), "amount")
 
 
+def merchant_sums(book: StatementBook) -> DataFrame:
+    return book.expenses_with_merchant.groupBy("folder", "merchant").agg(_sum().alias("amount"))
+
+
 def merchant_totals(book: StatementBook) -> DataFrame:
-    sums = book.expenses_with_merchant.groupBy("folder", "merchant").agg(_sum().alias("amount"))
-    return book.once("merchant_totals", lambda: ranked_merchants(sums))
+    return book.once("merchant_totals", lambda: ranked_merchants(merchant_sums(book)))
+
+
+def first_of_folder(rows: DataFrame, n: int, *order: F.Column) -> DataFrame:
+    """The first ``n`` rows of every folder with their ``rank``.
+
+    Spark trims each partition to ``n`` rows of a folder before it shuffles them,
+    so folders with very many merchants need no full ranking.
+    """
+    place = F.row_number().over(Window.partitionBy("folder").orderBy(*order))
+    return rows.withColumn("rank", place).where(F.col("rank") <= n)
 
 
 def spent_amounts(book: StatementBook) -> DataFrame:
@@ -263,15 +276,18 @@ def pivot_report(book: StatementBook) -> DataFrame:
     return book.once("pivot_report", lambda: _pivot_report(book))
 
 
-def _pivot_report(book: StatementBook) -> DataFrame:
+def _positive_pivot(book: StatementBook) -> DataFrame:
     pivot = merchant_month_pivot(book)
     pos = [F.abs(F.col(m)).cast(MONEY_SUM).alias(m) for m in MONTH_COLUMNS]
     total = sum((F.col(m) for m in MONTH_COLUMNS[1:]), F.col(MONTH_COLUMNS[0]))
-    rows = pivot.select("folder", "merchant", *pos).withColumn(
+    return pivot.select("folder", "merchant", *pos).withColumn(
         "Total", F.abs(total).cast(MONEY_SUM)
     )
+
+
+def _pivot_report(book: StatementBook) -> DataFrame:
     ranked = number_rows(
-        rows, ["folder"], [F.col("Total").desc(), F.col("merchant").asc()], "rank"
+        _positive_pivot(book), ["folder"], [F.col("Total").desc(), F.col("merchant").asc()], "rank"
     ).withColumn("is_total", F.lit(False))
     totals = ranked.groupBy("folder").agg(
         (F.max("rank") + 1).alias("rank"),
@@ -294,10 +310,19 @@ def pivot_summary(book: StatementBook) -> DataFrame:
     )
 
 
-def pivot_preview(book: StatementBook) -> DataFrame:
-    return pivot_report(book).where(F.col("rank") <= 20).select(
-        "folder", "rank", "merchant", "Total", "is_total"
+def pivot_preview(book: StatementBook, n: int = 20) -> DataFrame:
+    """The first ``n`` lines of every folder's pivot report, its total line included if it is one of them."""
+    columns = ["folder", "rank", "merchant", "Total", "is_total"]
+    if (whole := book.built("pivot_report")) is not None:
+        return whole.where(F.col("rank") <= n).select(*columns)
+    rows = _positive_pivot(book).select("folder", "merchant", "Total")
+    first = first_of_folder(rows, n, F.col("Total").desc(), F.col("merchant").asc())
+    # A folder with fewer merchants than lines has all of them in ``first``.
+    totals = first.groupBy("folder").agg((F.max("rank") + 1).alias("rank"), _sum("Total").alias("Total"))
+    lines = first.withColumn("is_total", F.lit(False)).unionByName(
+        totals.where(F.col("rank") <= n).withColumns({"merchant": F.lit("TOTAL"), "is_total": F.lit(True)})
     )
+    return lines.select(*columns)
 
 
 def total_reconciliation(book: StatementBook) -> DataFrame:
