@@ -4,8 +4,9 @@ Each document is measured by built-in Spark functions. A document that breaks
 a base rule (too few words, or mostly repeated three-word runs) fails. The
 share of failures of every host is shrunk towards the rate that hosts have in
 general: the hosts' rates give a beta distribution by their mean and variance,
-and that prior counts like so many more documents of each host. A host whose
-shrunk rate lies above a limit is rejected with all its documents.
+less the variance that chance alone gives hosts with few documents, and that
+prior counts like so many more documents of each host. A host whose shrunk rate
+lies above a limit is rejected with all its documents.
 """
 
 from __future__ import annotations
@@ -98,9 +99,10 @@ def base_failed(m: Column) -> Column:
 def host_verdicts(documents: DataFrame, limit: float = MAX_HOST_FAILURES) -> DataFrame:
     """One row per non-null ``host``: documents, failures, shrunk rate, rejected.
 
-    ``documents`` has ``host`` and ``failed``. The prior's strength is the
-    number of documents at which the hosts' rates would spread as they do;
-    hosts that all have the same rate share one very strong prior.
+    ``documents`` has ``host`` and ``failed``. The prior's strength follows from
+    how far the hosts' true rates spread: the spread of the observed ones without
+    the part that comes from counting few documents. Hosts whose rates differ by
+    no more than chance share one very strong prior.
     """
     hosts = saved(
         documents.where("host is not null")
@@ -109,8 +111,14 @@ def host_verdicts(documents: DataFrame, limit: float = MAX_HOST_FAILURES) -> Dat
         "host-failures",
     )
     rate = F.col("failures") / F.col("documents")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("spread"))
-    strength = F.greatest(F.lit(1.0), F.col("mean") * (1 - F.col("mean")) / F.greatest("spread", F.lit(1e-6)) - 1)
+    prior = hosts.agg(
+        F.avg(rate).alias("mean"),
+        F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("observed"),
+        F.avg(1 / F.col("documents")).alias("chance"),
+    )
+    single = F.col("mean") * (1 - F.col("mean"))
+    spread = (F.col("observed") - single * F.col("chance")) / F.greatest(1 - F.col("chance"), F.lit(1e-6))
+    strength = F.greatest(F.lit(1.0), single / F.greatest(spread, F.lit(1e-6)) - 1)
     shrunk = (F.col("failures") + F.col("mean") * F.col("strength")) / (F.col("documents") + F.col("strength"))
     # The prior is a single row.
     return (

@@ -82,6 +82,15 @@ def test_hosts_of_failing_documents_are_rejected(spark):
     assert verdicts.pop("bad") and len(verdicts) == 9 and not any(verdicts.values())
 
 
+def test_small_hosts_are_judged_by_the_general_rate(spark):
+    rng = random.Random(5)
+    rows = [(f"small{k}", rng.random() < 0.3) for k in range(400) for _ in range(3)]
+    verdicts = quality_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()
+    # All hosts fail at the same true rate, so three failures of three are chance.
+    assert any(r.failures == r.documents for r in verdicts)
+    assert all(r.failure_rate < 0.6 and not r.rejected for r in verdicts)
+
+
 def test_near_duplicates_match_exact_similarity(spark):
     rng = random.Random(2)
     texts = [prose(i, 120) for i in range(40)]
