@@ -133,11 +133,19 @@ def judge(docs: DataFrame, host: str = "source", limit: float = MAX_HOST_FAILURE
 
     Fields: those of :func:`measures`, ``base_failed``, ``host_failure_rate``
     and ``kept``. Documents without a host are judged by the base rules alone.
+    """
+    name = free_name(docs, "quality_rules")
+    return judge_measured(docs.withColumn(name, measures(F.col("text"))), name, host, limit), name
+
+
+def judge_measured(measured: DataFrame, name: str, host: str = "source", limit: float = MAX_HOST_FAILURES) -> DataFrame:
+    """``measured`` with the verdicts added to its column ``name`` of :func:`measures`.
+
+    ``measured`` is read twice, so store it first if it is small without its texts.
     The table of hosts is written first, so Spark broadcasts it if it is small
     and otherwise splits hosts with very many documents over several tasks.
     """
-    name, key = free_name(docs, "quality_rules"), free_name(docs, "quality_host")
-    measured = docs.withColumn(name, measures(F.col("text")))
+    key = free_name(measured, "quality_host")
     failed = measured.select(F.col(host).alias("host"), base_failed(F.col(name)).alias("failed"))
     verdicts = host_verdicts(failed, limit).select(
         F.col("host").alias(key), F.struct("failure_rate", "rejected").alias(f"{key}_verdict")
@@ -150,7 +158,7 @@ def judge(docs: DataFrame, host: str = "source", limit: float = MAX_HOST_FAILURE
         verdict["failure_rate"].alias("host_failure_rate"),
         (~base_failed(m) & ~F.coalesce(verdict["rejected"], F.lit(False))).alias("kept"),
     )
-    return joined.withColumn(name, whole).select(*docs.columns, name), name
+    return joined.withColumn(name, whole).select(*measured.columns)
 
 
 def drop_failed(docs: DataFrame, host: str = "source") -> DataFrame:

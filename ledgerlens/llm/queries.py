@@ -67,9 +67,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the document and host rules keep it."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    judged, name = quality_rules.judge(docs)
-    return judged.select("doc_id", f"{name}.*")
+    docs = table(spark, data_dir, "documents")
+    measures = quality_rules.measures(F.col("text")).alias("measures")
+    measured = saved(docs.select("doc_id", "source", measures), "document-measures")
+    return quality_rules.judge_measured(measured, "measures").select("doc_id", "measures.*")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

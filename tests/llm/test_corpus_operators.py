@@ -91,6 +91,14 @@ def test_small_hosts_are_judged_by_the_general_rate(spark):
     assert all(r.failure_rate < 0.6 and not r.rejected for r in verdicts)
 
 
+def test_stored_measures_give_the_same_verdicts(spark, odd_docs):
+    whole, name = quality_rules.judge(odd_docs)
+    measured = odd_docs.select("doc_id", "source", quality_rules.measures(F.col("text")).alias("m"))
+    stored = quality_rules.judge_measured(measured, "m")
+    expected = sorted((str(r.doc_id), str(r[name])) for r in whole.collect())
+    assert sorted((str(r.doc_id), str(r.m)) for r in stored.collect()) == expected
+
+
 def test_near_duplicates_match_exact_similarity(spark):
     rng = random.Random(2)
     texts = [prose(i, 120) for i in range(40)]
