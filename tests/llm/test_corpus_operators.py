@@ -186,6 +186,20 @@ def test_url_rules(spark):
         assert r[name].verdict == verdict if verdict else r[name].verdict in ("allow", "block")
 
 
+def test_learned_verdicts_of_new_addresses(spark):
+    # Addresses made up for the test; the ordinary ones have no word of the training table.
+    spam = ["www.online-casino-bonus.example/en/1", "cheap-meds-shop.example/buy", "best-poker-slots.example/x",
+            "free-porn-videos.example/1", "payday-loans-now.example/apply", "m.buy-viagra.example/de",
+            "blog.xxx-adult.example/9", "www.torrent-keygen.example/"]
+    names = ("carpentry orchard violin chess pottery telescope bicycle glacier monastery lighthouse vineyard "
+             "orchestra marathon ceramics beekeeping archery calligraphy meteor canal windmill").split()
+    urls = [(f"https://{a}", True) for a in spam]
+    urls += [(f"http://{a}{n}.example/{p}", False) for n in names for a, p in (("www.", "en/7"), ("", ""), ("blog.", "de/x"))]
+    found, name = url_filter.filter_urls(spark.createDataFrame([*urls, (None, False)], "url string, spam boolean"))
+    wrong = [r.url for r in found.collect() if (r[name].verdict == "block") != r.spam]
+    assert not wrong
+
+
 def test_main_text_of_pages(spark):
     menu = "<div>Home and news and sport and weather and travel and more</div>"
     pages = [
