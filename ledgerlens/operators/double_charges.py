@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import collapse_whitespace
 from ledgerlens.operators.payees import STATES, similarity_key
+from ledgerlens.session import store
 
 GRAM = 3
 TREE_DEPTH = 6
@@ -114,10 +115,11 @@ def near_duplicate_transactions(ledger: DataFrame, judge: MerchantJudge) -> Data
     """
     key = ["folder", "txn_date", "amount"]
     rows = ledger.where("txn_date is not null and amount is not null and payee is not null")
-    several = rows.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n"), F.min("files").alias("first"), F.max("files").alias("last")
-    ).where("n > 1 and (first != last)")
-    shared = rows.join(several.select(*key), key, "left_semi").select(*key, "seq", "payee", "files")
+    same = Window.partitionBy(*key)
+    shared = store(
+        rows.select(*key, "seq", "payee", "files", (F.min("files").over(same) != F.max("files").over(same)).alias("several"))
+        .where("several").drop("several")
+    )
     a, b = (shared.select(*key, *(F.col(c).alias(f"{c}_{side}") for c in ("seq", "payee", "files"))) for side in "ab")
     pairs = a.join(b, key).where(
         "seq_a < seq_b and payee_a != payee_b and not arrays_overlap(files_a, files_b)"
