@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import MONEY, file_stem
+from ledgerlens.session import store
 
 MAX_DAYS = 5
 
@@ -101,7 +102,8 @@ def own_account_transfers(ledger: DataFrame, max_days: int = MAX_DAYS) -> DataFr
     ``ledger`` holds ledger rows with their ``files``. Rows of one day, amount and set of
     accounts are interchangeable, so they are counted before anything is grouped: what a
     task pairs up grows with the days and accounts of a folder, not with its rows. Days
-    further apart than ``max_days`` part the groups.
+    further apart than ``max_days`` part the groups. Amounts that a folder only paid or
+    only received are left out first.
     """
     rows = ledger.where("txn_date is not null and amount != 0").select(
         "folder",
@@ -112,6 +114,9 @@ def own_account_transfers(ledger: DataFrame, max_days: int = MAX_DAYS) -> DataFr
         F.array_sort(F.array_distinct(F.transform("files", account_of))).alias("accounts"),
         (F.col("amount") < 0).alias("paid"),
     )
+    both = rows.groupBy("folder", "spent").agg(F.bool_or("paid").alias("out"), F.bool_and("paid").alias("only_out"))
+    both = store(both.where("out and not only_out").select("folder", "spent"))
+    rows = store(rows.join(both, ["folder", "spent"], "left_semi"))
     counts = rows.groupBy(*_NODE).agg(F.count(F.lit(1)).alias("n"))
     by_day = Window.partitionBy("folder", "spent").orderBy("day")
     gap = F.coalesce(F.col("day") - F.lag("day").over(by_day) > max_days, F.lit(False)).cast("int")

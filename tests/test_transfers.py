@@ -84,3 +84,18 @@ def test_transfers_between_files_of_a_folder(spark):
         nodes = [{"day": r[0].toordinal(), "accounts": a, "paid": r[2] < 0, "n": 1} for r, a in rows]
         best = best_pairs(nodes, 5)
         assert total == [len(best), -sum(abs(nodes[i]["day"] - nodes[j]["day"]) for i, j, _ in best)]
+
+
+def test_amounts_paid_in_one_direction_do_not_pair(spark):
+    rows = [
+        (1, date(2024, 5, 2), "-20.00", ["May_1.csv"]),
+        (2, date(2024, 5, 3), "20.00", ["May_2.csv"]),
+        (3, date(2024, 5, 3), "-7.00", ["May_1.csv"]),
+        (4, date(2024, 5, 4), "-7.00", ["May_2.csv"]),
+        (5, date(2024, 5, 4), "9.00", ["May_2.csv"]),
+    ]
+    ledger = spark.createDataFrame(
+        [("home", n, day, Decimal(amount), files) for n, day, amount, files in rows],
+        "folder string, seq long, txn_date date, amount decimal(18,2), files array<string>",
+    )
+    assert [(r.out_seq, r.in_seq) for r in own_account_transfers(ledger).collect()] == [(1, 2)]
