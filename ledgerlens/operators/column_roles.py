@@ -14,7 +14,7 @@ from ledgerlens.book import StatementBook
 from ledgerlens.functions.text import null_if_missing
 from ledgerlens.functions.values import parse_amount, parse_date
 from ledgerlens.operators import layouts
-from ledgerlens.session import materialize
+from ledgerlens.session import store
 from ledgerlens.sources.statements import attach_per_file, with_fields
 
 ROLES = ("date_no", "payee_no", "amount_no", "debit_no", "credit_no")
@@ -118,8 +118,8 @@ class LayoutImport:
 
     def __init__(self, book: StatementBook):
         self.book = book
-        self.profiles = materialize(column_profiles(with_fields(book.scanned.records)))
-        self.roles = materialize(find_roles(self.profiles))
+        self.profiles = store(column_profiles(with_fields(book.scanned.records)))
+        self.roles = store(find_roles(self.profiles))
 
     def files(self) -> DataFrame:
         """Every read file with the positions of its columns."""

@@ -23,6 +23,12 @@ def test_columns_of_known_files(spark, tiny_dir, odd_dir):
         assert LayoutImport(StatementBook(read_tables(spark, data_dir))).share_right() >= 0.95
 
 
+def test_roles_have_a_known_size(spark, odd_dir):
+    found = LayoutImport(StatementBook(read_tables(spark, odd_dir))).doubtful_files()
+    size = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(size)) < 1 << 30
+
+
 def test_import_of_unknown_layouts(spark):
     files = spark.createDataFrame([(i, "f", n) for i, n in enumerate(FILES)], "file_id long, folder string, file_name string")
     lines = [(i, n, t) for i, rows in enumerate(FILES.values()) for n, t in enumerate(rows)]
