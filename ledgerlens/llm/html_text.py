@@ -7,6 +7,9 @@ pages without such an element, is settled by the host's suffix array: the
 suffixes of all its pages' token streams are sorted by their first
 ``run_words`` words, and suffixes of distinct pages that agree there mark a
 repeated run. Words that repeated runs cover are boilerplate; unique runs stay.
+All pages of the host take part with what lies outside their main elements, so a
+menu is known by its words from pages whose markup names it. Main text does not:
+an article that a second page prints again is no boilerplate.
 
 Sorting whole suffixes would need a host's pages in one place. Only the first
 ``run_words`` words decide whether two suffixes share a run of that length, so
@@ -62,14 +65,16 @@ def _is_boilerplate(tag: str, attributes: str, in_main: bool) -> bool:
     return not _BOILERPLATE.isdisjoint(re.split(r"[\s_-]+", marks))
 
 
-def page_blocks(page: str | None) -> tuple[list[str], bool]:
-    """Text blocks of a page in order, and whether a main element settled them.
+def page_blocks(page: str | None) -> tuple[list[str], bool, list[str]]:
+    """Text blocks of a page in order, whether a main element settled them, and the text around them.
 
     White space inside a block is one space, character references are decoded,
-    and empty blocks are left out. With a main element only its blocks count.
+    and empty blocks are left out. With a main element only its blocks count. The
+    text around them is what markup left out, without scripts and the like.
     """
     blocks: list[tuple[bool, str]] = []
     piece: list[str] = []
+    left_out: list[str] = []
     skipped, depth, main, found = "", 0, 0, False
     at, page = 0, page or ""
 
@@ -82,9 +87,9 @@ def page_blocks(page: str | None) -> tuple[list[str], bool]:
     while at < len(page):
         m = _TOKEN.search(page, at)
         end = m.start() if m else len(page)
-        if end > at and not skipped:
+        if end > at:
             text = page[at:end]
-            piece.append(html.unescape(text) if "&" in text else text)
+            (left_out if skipped else piece).append(html.unescape(text) if "&" in text else text)
         if not m:
             break
         at = m.end()
@@ -96,6 +101,8 @@ def page_blocks(page: str | None) -> tuple[list[str], bool]:
             at = close.end() if close else len(page)
             continue
         if skipped:
+            if tag in _BLOCKS or tag == "br":
+                left_out.append(" ")
             if tag == skipped:
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
@@ -109,8 +116,11 @@ def page_blocks(page: str | None) -> tuple[list[str], bool]:
             found = True
         elif not closing and tag not in _EMPTY and _is_boilerplate(tag, m[3], main > 0):
             skipped, depth = tag, 1
+            left_out.append(" ")
     flush()
-    return [t for inside, t in blocks if inside or not found], found
+    outside = [t for inside, t in blocks if found and not inside]
+    around = [" ".join("".join(left_out).split()), " ".join(outside)]
+    return [t for inside, t in blocks if inside or not found], found, [t for t in around if t]
 
 
 def unique_text(blocks: list[str], repeated: set[int], run_words: int) -> str:
@@ -126,24 +136,29 @@ def unique_text(blocks: list[str], repeated: set[int], run_words: int) -> str:
     return "\n".join(lines)
 
 
-def _repeated_runs(open_pages: DataFrame, run_words: int) -> DataFrame:
-    """``page`` and ``places``: where runs start that another page of the host has."""
-    words = F.split(F.array_join("blocks", " "), " ")
+def _repeated_runs(parts: DataFrame, run_words: int) -> DataFrame:
+    """``page`` and ``places``: where runs start in ``blocks`` that another page of the host has.
+
+    ``blocks`` is null for pages whose main element settled them; their text ``around`` it counts.
+    """
+    undecided = F.struct(F.array_join("blocks", " ").alias("text"), F.lit(True).alias("undecided"))
+    around = F.transform("around", lambda text: F.struct(text.alias("text"), F.lit(False).alias("undecided")))
     starts = F.when(
         F.size("words") >= run_words, F.sequence(F.lit(0), F.size("words") - run_words)
     ).otherwise(F.array().cast("array<int>"))
     suffixes = (
-        open_pages.select("page", "host", words.alias("words"))
-        .select("page", "host", "words", F.explode(starts).alias("place"))
-        .select("page", "host", "place", F.xxhash64(F.slice("words", F.col("place") + 1, run_words)).alias("run"))
+        parts.select("page", "host", F.explode(F.concat(F.array(undecided), around)).alias("stream"))
+        .select("page", "host", "stream.undecided", F.split("stream.text", " ").alias("words"))
+        .select("page", "host", "undecided", "words", F.explode(starts).alias("place"))
+        .select("page", "host", "undecided", "place", F.xxhash64(F.slice("words", F.col("place") + 1, run_words)).alias("run"))
     )
     shared = (
         suffixes.groupBy("host", "run")
-        .agg(F.min("page").alias("low"), F.max("page").alias("high"))
-        .where("low < high")
+        .agg(F.min("page").alias("low"), F.max("page").alias("high"), F.max("undecided").alias("undecided"))
+        .where("low < high and undecided")
         .select("host", "run")
     )
-    return suffixes.join(shared, ["host", "run"]).groupBy("page").agg(F.collect_set("place").alias("places"))
+    return suffixes.where("undecided").join(shared, ["host", "run"]).groupBy("page").agg(F.collect_set("place").alias("places"))
 
 
 def extract_text(pages: DataFrame, host: str, run_words: int = RUN_WORDS) -> tuple[DataFrame, str]:
@@ -157,7 +172,12 @@ def extract_text(pages: DataFrame, host: str, run_words: int = RUN_WORDS) -> tup
 
     @F.pandas_udf("blocks array<string>, settled boolean")
     def parsed(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([page_blocks(t) for t in texts], columns=["blocks", "settled"])
+        return pd.DataFrame([page_blocks(t)[:2] for t in texts], columns=["blocks", "settled"])
+
+    @F.pandas_udf("blocks array<string>, around array<string>")
+    def compared(texts: pd.Series) -> pd.DataFrame:
+        found = [page_blocks(t) for t in texts]
+        return pd.DataFrame([(None if s else b, a) for b, s, a in found], columns=["blocks", "around"])
 
     @F.pandas_udf("string")
     def cleaned(blocks: pd.Series, places: pd.Series) -> pd.Series:
@@ -170,13 +190,12 @@ def extract_text(pages: DataFrame, host: str, run_words: int = RUN_WORDS) -> tup
         )
 
     name, key = free_name(pages, "main_text"), free_name(pages, "page_key")
-    open_pages = (
-        pages.select(F.xxhash64("html").alias("page"), F.col(host).alias("host"), parsed("html").alias("p"))
-        .where(~F.col("p.settled"))
-        .select("page", "host", "p.blocks")
+    parts = (
+        pages.select(F.xxhash64("html").alias("page"), F.col(host).alias("host"), compared("html").alias("p"))
+        .select("page", "host", "p.*")
         .dropDuplicates(["page", "host"])
     )
-    repeated = saved(_repeated_runs(open_pages, run_words), "repeated-runs").select(
+    repeated = saved(_repeated_runs(parts, run_words), "repeated-runs").select(
         F.col("page").alias(key), F.col("places").alias(f"{key}_places")
     )
     with_blocks = pages.withColumn(name, parsed("html"))

@@ -216,6 +216,18 @@ def test_main_text_of_pages(spark):
     assert (texts[5], texts[6], texts[7]) == ("Only here.", "Another text.", "plain < text")
 
 
+def test_a_menu_is_known_from_pages_that_mark_it(spark):
+    items = "home news sport weather travel food music film books".split()
+    article = "An article of ten words that a second page prints again."
+    pages = [
+        (1, f"<nav><ul>{''.join(f'<li>{i}' for i in items)}</ul></nav><article>{article}</article>"),
+        (2, f"<div>{' '.join(items)}</div><p>{article}</p>"),
+    ]
+    docs = spark.createDataFrame(pages, "id int, html string").withColumn("host", F.lit("h"))
+    found, name = html_text.extract_text(docs, "host")
+    assert {r.id: r[name] for r in found.collect()} == {1: article, 2: article}
+
+
 def test_domain_scores_prefer_the_target(spark, odd_docs, no_docs):
     target = spark.createDataFrame([(prose(i, 50),) for i in range(20)], "text string")
     docs = [(i, prose(50 + i, 60)) for i in range(10)] + [(10 + i, " ".join(f"q{i}{k % 7}" for k in range(60))) for i in range(10)]
