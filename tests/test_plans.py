@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlens.book import StatementBook
 from ledgerlens.operators import rankings, reports
+from ledgerlens.plans import jobs
 from ledgerlens.tables import read_tables
 
 
@@ -27,6 +28,13 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir, report):
     assert a == b
 
 
+def test_pivot_files_drop_repeated_rows_once(spark, tiny_dir, tmp_path):
+    book = StatementBook(read_tables(spark, tiny_dir))
+    jobs.pivot_report_flow(book, str(tmp_path / "out"))
+    plan = reports.ledger_counts(book)._jdf.queryExecution().executedPlan().toString()
+    assert "txn_date" not in plan and "Join" not in plan
+
+
 def test_report_plans_stay_in_the_jvm(spark, tiny_dir):
     book = StatementBook(read_tables(spark, tiny_dir))
     for df in (reports.pivot_report(book), rankings.merchant_share(book), book.ledger):
