@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.book import StatementBook
 from ledgerlens.operators.double_charges import held_out_pairs, learn_same_merchant, near_duplicate_transactions
-from ledgerlens.plans.jobs import true_spending_flow
+from ledgerlens.plans.jobs import not_spent, true_spending_flow
 from ledgerlens.session import output_root
 from ledgerlens.tables import StatementTables
 
@@ -82,3 +82,8 @@ def test_true_spending_drops_each_planted_row_once(spark, book, judge):
     dropped = spark.read.parquet(f"{out}/dropped").collect()
     assert sorted(r.reason for r in dropped) == ["duplicate", "refunded", "refunded", "transfer", "transfer"]
     assert spark.read.parquet(f"{out}/ledger").count() + len(dropped) == book.ledger.count()
+
+
+def test_dropped_rows_are_kept_as_compressed_columns(book, judge):
+    plan = not_spent(book.ledger_files, judge)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
