@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens.book import StatementBook
-from ledgerlens.operators import rankings, reports
+from ledgerlens.operators import layouts, rankings, reports
 from ledgerlens.plans import jobs
 from ledgerlens.tables import read_tables
 
@@ -40,3 +40,11 @@ def test_report_plans_stay_in_the_jvm(spark, tiny_dir):
     for df in (reports.pivot_report(book), rankings.merchant_share(book), book.ledger):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan
+
+
+def test_each_date_is_parsed_once(spark):
+    rows = [("monthly", ["Posted Date", "Payee", "Amount"], ["1/2/2025", "SHOP", "-1"])]  # made up
+    files = spark.createDataFrame(rows, "format string, header array<string>, fields array<string>")
+    plan = layouts.normalize_records(layouts.layout_positions(files))._jdf.queryExecution().optimizedPlan().toString()
+    # Once for each way to write the year.
+    assert plan.count("gettimestamp") == 2
